@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import glob
 import math
 import os
@@ -24,10 +25,21 @@ def duckdb_over(tables_dir: str) -> duckdb.DuckDBPyConnection:
 def _norm(v, digits: int):
     if v is None or v is pd.NA or v is pd.NaT:
         return None
+    if isinstance(v, bool):
+        return v
     if isinstance(v, float):
         if math.isnan(v):
             return None
+        if v.is_integer() and abs(v) < 2**53:
+            return int(v)
         return round(v, digits)
+    if isinstance(v, pd.Timestamp):
+        v = v.to_pydatetime().replace(tzinfo=None)
+    if isinstance(v, dt.datetime):
+        v = v.replace(tzinfo=None)
+        return v.date().isoformat() if v.time() == dt.time(0) else v.isoformat()
+    if isinstance(v, dt.date):
+        return v.isoformat()
     if hasattr(v, "item") and not isinstance(v, (str, bytes)):
         try:
             return _norm(v.item(), digits)
@@ -37,10 +49,6 @@ def _norm(v, digits: int):
         return tuple(_norm(x, digits) for x in v)
     if hasattr(v, "tolist"):
         return tuple(_norm(x, digits) for x in v.tolist())
-    if v is pd.NaT:
-        return None
-    if isinstance(v, pd.Timestamp):
-        return v.to_pydatetime().replace(tzinfo=None)
     return v
 
 
