@@ -123,3 +123,21 @@ def mart_integrity_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 def star_mart_integrity_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     star = star_jobs.star_mart(spark, tables_dir)
     return quality.star_integrity_report(star, star_jobs.trip_stop_detail(spark, tables_dir))
+
+
+def station_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from ferrolink.plans import network
+
+    return network.station_clusters(gtfs.resolve_parent_stops(Tables(spark, tables_dir).stops))
+
+
+def station_hops(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from ferrolink.plans import network
+
+    return network.station_hops(transport_jobs.transport_mart(spark, tables_dir).trips)
+
+
+def station_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from ferrolink.plans import network
+
+    return network.station_rank(transport_jobs.transport_mart(spark, tables_dir).trips)
