@@ -48,10 +48,14 @@ def airport_reference(airports: DataFrame) -> DataFrame:
     )
 
 
-def flight_list_trips(flights: DataFrame, airports_ref: DataFrame) -> DataFrame:
-    """Commercial European flights geocoded to both airports, as air trips."""
+def flight_list_trips(flights: DataFrame, airports_ref: DataFrame, keep=()) -> DataFrame:
+    """Commercial European flights geocoded to both airports, as air trips.
+
+    ``keep`` names extra flight columns to carry along (for example times).
+    """
     ref = bounded_broadcast(airports_ref, AIRPORTS_BROADCAST_ROWS)
     base = flights.select(
+        *keep,
         "flight_id",
         upper_trim("adep").alias("departure_code"),
         upper_trim("ades").alias("arrival_code"),
@@ -78,6 +82,7 @@ def flight_list_trips(flights: DataFrame, airports_ref: DataFrame) -> DataFrame:
         F.col("departure_country").isin(*EUROPEAN_COUNTRIES) & F.col("arrival_country").isin(*EUROPEAN_COUNTRIES)
     )
     return joined.select(
+        *keep,
         F.col("flight_id").cast("bigint").alias("flight_id"),
         F.lit(AIR).alias("transport_type"),
         F.col("icao_operator").alias("specificite"),
