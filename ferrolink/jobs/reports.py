@@ -141,3 +141,25 @@ def station_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
     from ferrolink.plans import network
 
     return network.station_rank(transport_jobs.transport_mart(spark, tables_dir).trips)
+
+
+def stop_country_imputation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from ferrolink.plans import learning
+
+    return learning.stop_country_imputation(gtfs.resolve_parent_stops(Tables(spark, tables_dir).stops))
+
+
+def route_type_imputation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from ferrolink.plans import learning
+
+    t = Tables(spark, tables_dir)
+    features = learning.route_features(t.routes, t.trips, t.stop_times, gtfs.resolve_parent_stops(t.stops))
+    return learning.route_type_imputation(features)
+
+
+def country_name_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from ferrolink.plans import countries
+
+    t = Tables(spark, tables_dir)
+    values = countries.country_values_of_tables(t.catalog, t.stops, t.night_operators, t.airports)
+    return countries.country_name_codes(values, t.countries)
