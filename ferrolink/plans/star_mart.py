@@ -344,9 +344,10 @@ class StarMart:
     persist: bool = True
     _cache: dict = field(default_factory=dict)
 
-    def _keep(self, name: str, df: DataFrame) -> DataFrame:
+    def _keep(self, name: str, df: DataFrame, write: bool = False) -> DataFrame:
+        """Build a table once per mart; keyed tables already read from written rows."""
         if name not in self._cache:
-            self._cache[name] = materialize(df, name) if self.persist else df
+            self._cache[name] = materialize(df, name) if (write and self.persist) else df
         return self._cache[name]
 
     @property
@@ -357,7 +358,9 @@ class StarMart:
 
     @property
     def mapping(self) -> DataFrame:
-        return self._keep("country_mapping", country_code_mapping(segment_country_values(self.segments), self.country))
+        return self._keep(
+            "country_mapping", country_code_mapping(segment_country_values(self.segments), self.country), write=True
+        )
 
     @property
     def segments_mapped(self) -> DataFrame:
@@ -381,7 +384,7 @@ class StarMart:
 
     @property
     def date(self) -> DataFrame:
-        return self._keep("dim_date", dim_date(self.segments, self.load_date))
+        return self._keep("dim_date", dim_date(self.segments, self.load_date), write=True)
 
     @property
     def dims(self) -> StarDimensions:

@@ -223,17 +223,16 @@ class TransportMart:
 
     @classmethod
     def build(cls, filtered: DataFrame, persist: bool = True) -> "TransportMart":
-        """Build the mart; ``persist`` writes the trips and each table once and reads them back."""
+        """Build the mart; ``persist`` writes the trips once so the three tables share them.
+
+        Each keyed table is already read from its written key-assignment rows
+        (see ``with_dense_key``), so it is cheap to reuse without another write.
+        """
         if persist:
             filtered = materialize(filtered, "filtered_trips")
         stations = station_table(filtered)
         vehicles = vehicle_table(filtered)
-        if persist:
-            stations = materialize(stations, "station")
-            vehicles = materialize(vehicles, "vehicule")
         fact = trip_fact(filtered, stations, vehicles)
-        if persist:
-            fact = materialize(fact, "trajet")
         return cls(stations.drop("k_name"), vehicles, fact)
 
     def enriched(self, mode: str | None = None) -> DataFrame:
