@@ -69,7 +69,7 @@ def bfs_hops(edges: DataFrame, origin: DataFrame, max_rounds: int = 10_000) -> D
 def pagerank(
     edges: DataFrame,
     damping: float = 0.85,
-    tol: float = 1e-10,
+    tol: float = 1e-8,
     check_every: int = 10,
     max_rounds: int = 1000,
 ) -> DataFrame:
@@ -87,7 +87,15 @@ def pagerank(
     nodes = e.select(F.col("src").alias("node")).union(e.select(F.col("dst").alias("node"))).distinct()
     nodes = materialize(nodes, "pr_nodes")
     n = nodes.count()
-    ranks = materialize(nodes.withColumn("rank", F.lit(1.0 / n)), "pr_ranks")
+    # Start from the degree share: for an undirected graph it is the walk's
+    # stationary distribution without teleports, close to the answer.
+    total = deg.agg(F.sum("deg")).first()[0]
+    ranks = materialize(
+        nodes.join(deg.withColumnRenamed("src", "node"), "node", "left").select(
+            "node", (F.coalesce(F.col("deg"), F.lit(0)) / F.lit(float(total))).alias("rank")
+        ),
+        "pr_ranks",
+    )
     base = (1.0 - damping) / n
     done = 0
     while done < max_rounds:

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ferrolink.functions.text import blank_to_null, country_or_default, parse_int, parse_number, upper_trim
+from ferrolink.functions.text import country_or_default, parse_int, parse_number, upper_trim
 from ferrolink.functions.transport import (
     AIR,
     AIR_ROUTE_TYPES,
@@ -25,9 +25,6 @@ from ferrolink.functions.transport import (
 )
 from ferrolink.sources.tables import CORE_GTFS
 
-ENDPOINT_COLUMNS = ("stop_id", "station", "lat", "lon", "country")
-
-
 def route_modes(routes: DataFrame, keep_measures: bool = False) -> DataFrame:
     """Train and air routes with label, integer train type and night hint.
 

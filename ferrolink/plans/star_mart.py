@@ -14,8 +14,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ferrolink.functions.geo import point_valid_far
-from ferrolink.functions.text import blank_to_null, parse_int, upper_trim
-from ferrolink.functions.times import is_night_hour, normalize_time
+from ferrolink.functions.text import parse_int, upper_trim
+from ferrolink.functions.times import normalize_time
 from ferrolink.operators.keys import asc, with_dense_key
 from ferrolink.plans import gtfs
 from ferrolink.plans.segments import service_dates, valid_stops
@@ -395,21 +395,3 @@ class StarMart:
         if "fact" not in self._cache:
             self._keep("fact", fact_trip_segment(self.segments_mapped, self.dims))
         return self._cache["fact"]
-
-
-__all__ = [
-    "dim_country",
-    "dim_country_fallback",
-    "country_code_mapping",
-    "night_operator_list",
-    "dim_operator",
-    "dim_station",
-    "dim_route",
-    "dim_time",
-    "dim_date",
-    "fact_trip_segment",
-    "trip_stop_detail",
-    "StarMart",
-    "blank_to_null",
-    "is_night_hour",
-]
