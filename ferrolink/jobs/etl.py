@@ -12,12 +12,13 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ferrolink.jobs.transport import validate_feeds
 from ferrolink.plans import catalog, gtfs, quality
 from ferrolink.plans import flights as fl
 from ferrolink.plans import segments as sg
 from ferrolink.plans import star_mart as sm
 from ferrolink.plans import transport_mart as tm
-from ferrolink.session import checkpoint_dir, materialize
+from ferrolink.session import materialize, run_folder
 from ferrolink.sinks import files
 from ferrolink.sources.tables import Tables
 
@@ -40,14 +41,7 @@ SNAPSHOT_COLUMNS = (
 
 
 def default_root(spark: SparkSession, name: str) -> str:
-    return f"{checkpoint_dir(spark).rstrip('/')}/ferrolink-runs/{name}"
-
-
-def validated_feeds(t: Tables) -> DataFrame:
-    return materialize(
-        gtfs.feed_validation(t.routes, t.trips, t.stop_times, t.stops, t.calendar, t.calendar_dates, t.catalog),
-        "feed_validation",
-    )
+    return run_folder(spark, name)
 
 
 def trip_snapshot(
@@ -78,14 +72,7 @@ def transport_mart_etl(
     """Feeds and flights in; snapshot, reports, ignore list and the three mart tables out."""
     t = Tables(spark, tables_dir)
     out = (out_root or default_root(spark, "transport_etl")).rstrip("/")
-    validation = validated_feeds(t)
-    rejected = validation.filter(~F.col("accepted"))
-    files.quarantine_feeds(
-        {"gtfs_routes": t.routes, "gtfs_trips": t.trips, "gtfs_stop_times": t.stop_times, "gtfs_stops": t.stops},
-        rejected,
-        f"{out}/quarantine",
-    )
-    rejected.write.mode("overwrite").parquet(f"{out}/reports/rejected_feeds")
+    validation = validate_feeds(t, f"{out}/reports")
     accepted = gtfs.accepted_feeds(validation)
 
     rail = gtfs.canonical_trips(t.routes, t.trips, t.stop_times, t.stops, t.catalog, accepted=accepted)

@@ -8,6 +8,8 @@ from ferrolink.jobs import star as star_jobs
 from ferrolink.jobs import transport as transport_jobs
 from ferrolink.plans import analysis, catalog, gtfs, quality
 from ferrolink.plans import transport_mart as tm
+from ferrolink.session import materialize, run_folder
+from ferrolink.sinks import files
 from ferrolink.sources.tables import Tables
 
 
@@ -62,14 +64,27 @@ def ignore_list(t: Tables, existing: DataFrame | None = None, reset: bool = Fals
     return catalog.update_ignore_list(t.catalog, canonical, existing, reset)
 
 
-def update_ignore_list(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ignore_list(Tables(spark, tables_dir))
+def update_ignore_list(spark: SparkSession, tables_dir: str, path: str | None = None, reset: bool = False) -> DataFrame:
+    """Add feeds that yield no trips to the ignore list file and rewrite it as a sorted set."""
+    t = Tables(spark, tables_dir)
+    path = path or f"{run_folder(spark, 'ignore')}/ignore_list"
+    existing = catalog.read_ignore_list(spark, path) if files.path_exists(spark, path) else None
+    urls = materialize(ignore_list(t, existing, reset), "ignore_list")
+    catalog.write_ignore_list(urls, path)
+    return catalog.read_ignore_list(spark, path)
 
 
-def feed_selection(spark: SparkSession, tables_dir: str) -> DataFrame:
+def feed_selection(spark: SparkSession, tables_dir: str, out_root: str | None = None) -> DataFrame:
+    """First three usable catalog feeds per target country, minus the ignore list; manifest written."""
     t = Tables(spark, tables_dir)
-    candidates = catalog.without_ignored(catalog.catalog_candidates(t.catalog), ignore_list(t))
-    return catalog.first_feeds_per_country(candidates, k=3)
+    out = out_root or run_folder(spark, "feed_selection")
+    list_path = f"{out}/ignore_list"
+    catalog.write_ignore_list(materialize(ignore_list(t), "ignore_list"), list_path)
+    ignored = catalog.read_ignore_list(spark, list_path)
+    candidates = catalog.without_ignored(catalog.catalog_candidates(t.catalog), ignored)
+    selected = catalog.first_feeds_per_country(candidates, k=3)
+    selected.write.mode("overwrite").parquet(f"{out}/manifest")
+    return spark.read.parquet(f"{out}/manifest")
 
 
 def merge_feed_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ferrolink.plans import flights as fl
 from ferrolink.plans import gtfs
 from ferrolink.plans import transport_mart as tm
 from ferrolink.plans import transport_queries as tq
+from ferrolink.session import materialize, run_folder
+from ferrolink.sinks import files
 from ferrolink.sources.tables import Tables
 
 
@@ -24,14 +27,34 @@ def resolve_parent_stops(spark: SparkSession, tables_dir: str) -> DataFrame:
     return gtfs.resolve_parent_stops(Tables(spark, tables_dir).stops)
 
 
-def gtfs_feed_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
-    t = Tables(spark, tables_dir)
-    return gtfs.feed_validation(t.routes, t.trips, t.stop_times, t.stops, t.calendar, t.calendar_dates, t.catalog)
+def validate_feeds(t: Tables, out_root: str) -> DataFrame:
+    """Per-feed validation, written once; rejected feeds' rows go to quarantine with the reason."""
+    validation = materialize(
+        gtfs.feed_validation(t.routes, t.trips, t.stop_times, t.stops, t.calendar, t.calendar_dates, t.catalog),
+        "feed_validation",
+    )
+    rejected = validation.filter(~F.col("accepted"))
+    rejected.select("feed_id", "missing").write.mode("overwrite").parquet(f"{out_root}/rejected_feeds")
+    files.quarantine_feeds(
+        {"gtfs_routes": t.routes, "gtfs_trips": t.trips, "gtfs_stop_times": t.stop_times, "gtfs_stops": t.stops},
+        rejected,
+        f"{out_root}/quarantine",
+    )
+    return validation
+
+
+def gtfs_feed_validation(spark: SparkSession, tables_dir: str, out_root: str | None = None) -> DataFrame:
+    out = out_root or run_folder(spark, "feed_validation")
+    return validate_feeds(Tables(spark, tables_dir), out)
 
 
-def gtfs_canonical_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
+def gtfs_canonical_trips(spark: SparkSession, tables_dir: str, out_root: str | None = None) -> DataFrame:
+    """Canonical trips of accepted feeds; rejected feeds are reported with their reason."""
     t = Tables(spark, tables_dir)
-    return gtfs.canonical_trips(t.routes, t.trips, t.stop_times, t.stops, t.catalog)
+    validation = validate_feeds(t, out_root or run_folder(spark, "canonical_trips"))
+    return gtfs.canonical_trips(
+        t.routes, t.trips, t.stop_times, t.stops, t.catalog, accepted=gtfs.accepted_feeds(validation)
+    )
 
 
 def airport_reference(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -42,6 +42,11 @@ def materialize(df: DataFrame, name: str = "table") -> DataFrame:
     return spark.read.parquet(path)
 
 
+def run_folder(spark: SparkSession, name: str) -> str:
+    """Default output folder of a job: under the shared checkpoint folder."""
+    return f"{checkpoint_dir(spark).rstrip('/')}/ferrolink-runs/{name}"
+
+
 def bounded_broadcast(df: DataFrame, max_rows: int = 1_000_000) -> DataFrame:
     """Broadcast hint only after checking the row count; otherwise a shuffled join."""
     n = df.count()
