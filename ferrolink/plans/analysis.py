@@ -144,12 +144,23 @@ def end_station_keys(trips: DataFrame) -> DataFrame:
     return trips.select(F.inline(both))
 
 
-def approx_distinct_stations_per_country(trips: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog estimate of distinct station keys per country, with exact end counts."""
+def approx_distinct_stations_per_country(trips: DataFrame, rsd: float | None = None) -> DataFrame:
+    """Distinct station keys per country, with exact end counts.
+
+    By default the distinct count is exact: keys are first reduced per
+    (country, key) on each task, so the shuffle carries one row per station and
+    task, bounded by the number of stations. With ``rsd`` the count is a
+    HyperLogLog estimate of that relative error instead.
+    """
     ends = end_station_keys(trips).filter(F.col("country").isNotNull())
-    return ends.groupBy("country").agg(
-        F.approx_count_distinct("key", rsd).alias("stations_estimate"),
-        F.count(F.lit(1)).alias("endpoints_exact"),
+    if rsd is not None:
+        return ends.groupBy("country").agg(
+            F.approx_count_distinct("key", rsd).alias("stations_estimate"),
+            F.count(F.lit(1)).alias("endpoints_exact"),
+        )
+    per_key = ends.groupBy("country", "key").agg(F.count(F.lit(1)).alias("n"))
+    return per_key.groupBy("country").agg(
+        F.count(F.lit(1)).alias("stations_estimate"), F.sum("n").cast("bigint").alias("endpoints_exact")
     )
 
 
