@@ -75,6 +75,8 @@ def publish_tables(tables: list[tuple[str, DataFrame]], root: str) -> dict[str,
 
 def quarantine_feeds(tables: dict[str, DataFrame], rejected: DataFrame, root: str) -> None:
     """Write every row of rejected feeds, with the reason, under ``root``/<table>."""
+    if rejected.limit(1).count() == 0:
+        return
     reasons = rejected.select("feed_id", F.concat(F.lit("missing "), F.array_join("missing", ",")).alias("reject_reason"))
     for name, df in tables.items():
         rows = df.join(reasons, "feed_id")
