@@ -178,3 +178,7 @@ def country_name_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     values = countries.country_values_of_tables(t.catalog, t.stops, t.night_operators, t.airports)
     return countries.country_name_codes(values, t.countries)
+
+
+def operator_night_share(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analysis.operator_night_share(star_jobs.cleaned_segments(Tables(spark, tables_dir)))

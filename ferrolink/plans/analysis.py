@@ -196,3 +196,12 @@ def busiest_station_pairs(trips: DataFrame, k: int = 100) -> DataFrame:
         F.concat_ws("|", "b.name", "b.country").alias("station_b"),
         "count_estimate",
     )
+
+
+def operator_night_share(segments: DataFrame) -> DataFrame:
+    """Per country and operator: cleaned rail segments, how many run at night, and the share."""
+    agg = segments.groupBy("country", "operator").agg(
+        F.count(F.lit(1)).alias("segments"),
+        F.count_if(F.coalesce(F.col("is_night"), F.lit(False))).alias("night_segments"),
+    )
+    return agg.withColumn("night_share", F.round(F.col("night_segments") / F.col("segments"), 4))

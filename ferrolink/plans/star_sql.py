@@ -348,3 +348,8 @@ SELECT CAST(row_number() OVER (ORDER BY o.feed_id NULLS FIRST, o.trip_id NULLS F
        o.stop_sequence, o.stop_id, o.stop_name, o.stop_lat, o.stop_lon,
        {_time('o.arrival_time')} AS arrival_time, {_time('o.departure_time')} AS departure_time, o.date_value
 FROM one o LEFT JOIN feed_catalog fc ON o.feed_id = fc.id"""
+
+OPERATOR_NIGHT_SHARE_SQL = f"""WITH {CLEAN_CTE}
+SELECT country, operator, count(*) AS segments, count(*) FILTER (WHERE is_night) AS night_segments,
+       round(count(*) FILTER (WHERE is_night) / count(*), 4) AS night_share
+FROM clean_segments GROUP BY ALL"""

@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from ferrolink.jobs import star, transport
+from ferrolink.jobs import reports, star, transport
 from ferrolink.plans import star_sql, transport_sql
 from frames import assert_same_rows, duckdb_over
 
@@ -38,6 +38,7 @@ CASES = [
     (star.trip_stop_detail, star_sql.TRIP_STOP_DETAIL_SQL),
     (star.star_coverage, star_sql.STAR_COVERAGE_SQL),
     (star.star_coverage_stats, star_sql.STAR_COVERAGE_STATS_SQL),
+    (reports.operator_night_share, star_sql.OPERATOR_NIGHT_SHARE_SQL),
 ]
 
 
