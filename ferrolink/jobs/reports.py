@@ -54,11 +54,6 @@ def first_feeds_per_country(spark: SparkSession, tables_dir: str) -> DataFrame:
     return catalog.first_feeds_per_country(catalog.catalog_candidates(Tables(spark, tables_dir).catalog))
 
 
-def infer_feed_country(spark: SparkSession, tables_dir: str) -> DataFrame:
-    cat = Tables(spark, tables_dir).catalog
-    return catalog.infer_feed_country(catalog.feed_inputs(cat), cat)
-
-
 def ignore_list(t: Tables, existing: DataFrame | None = None, reset: bool = False) -> DataFrame:
     canonical = gtfs.canonical_trips(t.routes, t.trips, t.stop_times, t.stops, t.catalog)
     return catalog.update_ignore_list(t.catalog, canonical, existing, reset)
@@ -87,14 +82,6 @@ def feed_selection(spark: SparkSession, tables_dir: str, out_root: str | None =
     return spark.read.parquet(f"{out}/manifest")
 
 
-def merge_feed_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Catalog-derived inputs (explicit list) and candidates (catalog list), minus the ignore list."""
-    t = Tables(spark, tables_dir)
-    explicit = catalog.infer_feed_country(catalog.feed_inputs(t.catalog), t.catalog).select("url", "country")
-    candidates = catalog.catalog_candidates(t.catalog).select("url", "country")
-    return catalog.merge_feed_manifest(explicit, candidates, None, ignore_list(t))
-
-
 def feed_yield(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     rail, air, legs = transport_jobs.extracted_trips(t)
