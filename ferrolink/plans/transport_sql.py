@@ -360,7 +360,8 @@ SELECT country, count(*) AS trips FROM trip_countries GROUP BY country ORDER BY
 
 MART_TOTALS_SQL = f"""WITH {MART_CTE}
 SELECT (SELECT count(*) FROM trajet) AS trips, (SELECT count(*) FROM vehicule) AS vehicles,
-       (SELECT count(*) FROM station) AS stations"""
+       (SELECT count(*) FROM station) AS stations,
+       (SELECT count(*) FROM trajet WHERE is_night) AS night_trips"""
 
 LIST_VEHICLES_SQL = f"WITH {MART_CTE} SELECT * FROM vehicule ORDER BY vehicule_id LIMIT 5000"
 
@@ -373,9 +374,13 @@ SELECT CASE WHEN nullif(trim(specificite), '') IS NOT NULL THEN specificite ELSE
        type_transport, coalesce(bool_or(train_type = 105), false) AS is_night, count(*) AS n_vehicles
 FROM vehicule GROUP BY ALL ORDER BY operator, type_transport"""
 
-COVERAGE_COUNTS_SQL = f"""WITH {MART_CTE}
-SELECT count(*) AS total,
-       count(*) FILTER (WHERE coalesce(upper(departure_country) <> upper(arrival_country), false)) AS cross_border,
-       round(coalesce(count(*) FILTER (WHERE coalesce(upper(departure_country) <> upper(arrival_country), false))
-             / nullif(count(*), 0), 0), 4) AS cross_border_ratio
-FROM trips_enriched"""
+COVERAGE_STATS_SQL = f"""WITH {MART_CTE},
+flags AS (
+    SELECT coalesce(is_night, false) AS night,
+           coalesce(upper(departure_country) <> upper(arrival_country), false) AS cross_border
+    FROM trips_enriched
+)
+SELECT count(*) AS total, count(*) FILTER (WHERE night) AS night, count(*) FILTER (WHERE cross_border) AS cross_border,
+       coalesce(round(count(*) FILTER (WHERE night) / nullif(count(*), 0), 4), 0) AS night_ratio,
+       coalesce(round(count(*) FILTER (WHERE cross_border) / nullif(count(*), 0), 4), 0) AS cross_border_ratio
+FROM flags"""

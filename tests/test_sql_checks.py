@@ -24,6 +24,8 @@ CASES = [
     (transport.trip_fact, transport_sql.TRIP_FACT_SQL),
     (transport.country_coverage, transport_sql.COUNTRY_COVERAGE_SQL),
     (transport.list_operators, transport_sql.LIST_OPERATORS_SQL),
+    (transport.mart_totals, transport_sql.MART_TOTALS_SQL),
+    (transport.coverage_stats, transport_sql.COVERAGE_STATS_SQL),
     (star.service_dates, star_sql.SERVICE_DATES_SQL),
     (star.rail_segments, star_sql.RAIL_SEGMENTS_SQL),
     (star.canonical_station_names, star_sql.CANONICAL_STATION_NAMES_SQL),
