@@ -9,13 +9,67 @@ size and lets a lost executor re-read state instead of replaying every round.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ferrolink.session import materialize
 
 
-def components_by_groups(memberships: DataFrame, max_rounds: int = 100) -> DataFrame:
+def _edge_state(edges: DataFrame) -> tuple:
+    """Size and checksum of an edge set, to see whether a round changed it."""
+    row = edges.agg(
+        F.count(F.lit(1)).alias("n"), F.sum(F.xxhash64("src", "dst").cast("decimal(38,0)")).alias("s")
+    ).first()
+    return row["n"], row["s"]
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
+    """Connected components of an undirected graph given as ``src``/``dst`` edges.
+
+    Alternates two contractions until nothing changes: every node first links its
+    larger neighbours to its smallest one, then its smaller neighbours to the
+    smallest of them. Each round shortens all paths, so long chains need few
+    rounds. Returns ``node`` and ``component`` = the smallest node reachable, for
+    every node with an edge; null ends and loops count as no edge.
+
+    The smallest neighbours are written before they are joined back: both sides
+    of the join then have a shuffle of their own, which lets Spark split the
+    edges of a node that holds a large part of the graph.
+    """
+    edges = materialize(
+        edges.filter("src != dst").select(F.greatest("src", "dst").alias("src"), F.least("src", "dst").alias("dst")).distinct(),
+        "cc_edges",
+    )
+    state = _edge_state(edges)
+    while True:
+        both = edges.union(edges.select("dst", "src"))
+        smallest = materialize(both.groupBy("src").agg(F.min("dst").alias("low")), "cc_low")
+        edges = (
+            both.filter("dst > src")
+            .join(smallest, "src")
+            .select(F.col("dst").alias("src"), F.least("low", "src").alias("dst"))
+            .distinct()
+        )
+        edges = materialize(edges, "cc_edges")
+        smallest = materialize(edges.groupBy("src").agg(F.min("dst").alias("low")), "cc_low")
+        edges = (
+            edges.join(smallest, "src")
+            .filter("dst != low")
+            .select(F.col("dst").alias("src"), F.col("low").alias("dst"))
+            .union(smallest.select("src", "low"))
+            .distinct()
+        )
+        edges = materialize(edges, "cc_edges")
+        before, state = state, _edge_state(edges)
+        if state == before:
+            break
+    roots = edges.select(F.col("dst").alias("node")).distinct().withColumn("component", F.col("node"))
+    return edges.select(F.col("src").alias("node"), F.col("dst").alias("component")).union(roots)
+
+
+def components_by_groups(memberships: DataFrame) -> DataFrame:
     """Connected components of nodes linked through shared groups.
 
     ``memberships`` has ``node`` and ``group`` (string) columns; two nodes are
@@ -23,34 +77,26 @@ def components_by_groups(memberships: DataFrame, max_rounds: int = 100) -> DataF
     bipartite graph, so no pairs of nodes are ever formed. Returns ``node`` and
     ``component`` = the smallest node id of its component.
     """
-    links = materialize(memberships.select("node", "group").distinct(), "cc_links")
-    labels = links.select("node").distinct().withColumn("label", F.col("node"))
-    labels = materialize(labels, "cc_labels")
-    for _ in range(max_rounds):
-        group_min = links.join(labels, "node").groupBy("group").agg(F.min("label").alias("glabel"))
-        spread = links.join(group_min, "group").groupBy("node").agg(F.min("glabel").alias("new"))
-        nxt = labels.join(spread, "node", "left").select(
-            "node",
-            F.least(F.col("label"), F.coalesce(F.col("new"), F.col("label"))).alias("label"),
-            F.col("label").alias("old"),
-        )
-        nxt = materialize(nxt, "cc_labels")
-        changed = nxt.filter(F.col("label") != F.col("old")).limit(1).count()
-        labels = nxt.select("node", "label")
-        if changed == 0:
-            break
-    return labels.select("node", F.col("label").alias("component"))
+    edges = memberships.select(
+        F.concat(F.lit("n"), "node").alias("src"), F.concat(F.lit("g"), "group").alias("dst")
+    )
+    found = materialize(connected_components(edges).filter("node LIKE 'n%'"), "cc_nodes").select(
+        F.expr("substring(node, 2)").alias("node"), F.col("component").alias("root")
+    )
+    lowest = materialize(found.groupBy("root").agg(F.min("node").alias("component")), "cc_roots")
+    return found.join(lowest, "root").select("node", "component")
 
 
-def bfs_hops(edges: DataFrame, origin: DataFrame, max_rounds: int = 10_000) -> DataFrame:
+def bfs_hops(edges: DataFrame, origin: DataFrame) -> DataFrame:
     """Fewest edges from ``origin`` (one ``node`` row) to every reachable node.
 
     ``edges`` has ``src`` and ``dst``; they are followed in the given direction.
+    Goes on until a hop finds no new node.
     """
     adj = materialize(edges.select("src", "dst").distinct(), "bfs_edges")
     visited = materialize(origin.select("node").withColumn("hops", F.lit(0)), "bfs_visited")
     frontier = visited
-    for hop in range(1, max_rounds + 1):
+    for hop in count(1):
         nxt = (
             frontier.join(adj, frontier["node"] == adj["src"])
             .select(F.col("dst").alias("node"))
@@ -77,7 +123,7 @@ def pagerank(
 
     Every node must have an out-edge (true for undirected graphs given as both
     directions). Iterates until the largest relative change of a check round
-    falls under ``tol``.
+    falls under ``tol``; raises an error if ``max_rounds`` do not get there.
     """
     e = edges.select("src", "dst")
     deg = e.groupBy("src").agg(F.count(F.lit(1)).alias("deg"))
@@ -98,7 +144,7 @@ def pagerank(
     )
     base = (1.0 - damping) / n
     done = 0
-    while done < max_rounds:
+    while True:
         prev = ranks
         cur = ranks
         for _ in range(check_every):
@@ -116,5 +162,6 @@ def pagerank(
             .first()["d"]
         )
         if delta is None or delta < tol:
-            break
-    return ranks
+            return ranks
+        if done >= max_rounds:
+            raise RuntimeError(f"ranks still change by {delta} after {done} rounds")

@@ -6,7 +6,7 @@ from collections import defaultdict, deque
 
 import pytest
 
-from ferrolink.operators.graph import bfs_hops, components_by_groups, pagerank
+from ferrolink.operators.graph import bfs_hops, components_by_groups, connected_components, pagerank
 
 EDGES = [(1, 2), (2, 3), (3, 1), (3, 4), (5, 6), (6, 7), (4, 4), (8, 9), (9, 8), (2, 3)]
 
@@ -34,6 +34,25 @@ def test_components_match_union_find(spark):
     assert got == want
 
 
+def test_long_chain_of_groups_is_one_component(spark):
+    links = [(f"s{i:03d}", f"g{g}") for i in range(150) for g in (i, i + 1)]
+    got = components_by_groups(spark.createDataFrame(links, "node string, group string")).collect()
+    assert len(got) == 150 and {r.component for r in got} == {"s000"}
+
+
+def test_components_ignore_null_ends_and_loops(spark):
+    edges = [(5, 4), (4, 9), (7, 7), (None, 3), (2, 1), (1, 2)]
+    got = {r.node: r.component for r in connected_components(spark.createDataFrame(edges, "src long, dst long")).collect()}
+    assert got == {4: 4, 5: 4, 9: 4, 1: 1, 2: 1}
+    assert connected_components(spark.createDataFrame([], "src long, dst long")).count() == 0
+
+
+def test_pagerank_that_cannot_settle_raises(spark):
+    edges = spark.createDataFrame([(1, 2), (2, 1), (2, 3), (3, 2)], "src int, dst int")
+    with pytest.raises(RuntimeError, match="rounds"):
+        pagerank(edges, tol=-1.0, check_every=1, max_rounds=2)
+
+
 def test_bfs_matches_python(spark):
     both = EDGES + [(b, a) for a, b in EDGES]
     edges = spark.createDataFrame(both, "src int, dst int")
