@@ -15,5 +15,5 @@ def per_class_sample(rows: DataFrame, class_col: str, key_col: str, size: int) -
     Classes are few: their counts are joined as a broadcast of that proven size.
     """
     counts = rows.groupBy(F.col(class_col).alias("__class")).agg(F.count(F.lit(1)).alias("__n"))
-    chosen = F.pmod(F.xxhash64(key_col), F.lit(HASH_STEPS)) * F.col("__n") < F.lit(HASH_STEPS) * F.lit(size)
+    chosen = F.pmod(F.xxhash64(key_col), F.lit(HASH_STEPS)) / HASH_STEPS * F.col("__n") < size
     return rows.join(F.broadcast(counts), F.col(class_col) == F.col("__class")).filter(chosen).drop("__class", "__n")
