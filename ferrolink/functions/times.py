@@ -12,6 +12,11 @@ NIGHT_FROM_HOUR = 20
 NIGHT_UNTIL_HOUR = 6
 
 
+def _two_digits(text: Column) -> Column:
+    """Zero-padded to two characters; longer text stays whole."""
+    return F.when(F.length(text) < 2, F.lpad(text, 2, "0")).otherwise(text)
+
+
 def normalize_time(c) -> Column:
     """``HH:MM:SS`` with the hour taken mod 24 and zero-padded; seconds default to ``00``.
 
@@ -24,9 +29,9 @@ def normalize_time(c) -> Column:
     second = F.coalesce(F.try_element_at(parts, F.lit(3)), F.lit("00"))
     formatted = F.concat_ws(
         ":",
-        F.lpad(hour.cast("string"), 2, "0"),
-        F.lpad(minute, 2, "0"),
-        F.lpad(second, 2, "0"),
+        _two_digits(hour.cast("string")),
+        _two_digits(minute),
+        _two_digits(second),
     )
     return (
         F.when(t.isNull() | (t == ""), F.lit(None).cast("string"))

@@ -1,8 +1,8 @@
 """Whole runs: the transport mart ETL, the rail star ETL, snapshots and staging.
 
-Outputs go under ``out_root``; when none is given they go under the session's
-checkpoint folder (``spark.checkpoint.dir``), which a cluster points at shared
-storage.
+Outputs go under ``out_root``; when none is given each run gets a new folder under
+the session's checkpoint folder (``spark.checkpoint.dir``), which a cluster points
+at shared storage. To go on after a stop, pass the stopped run's folder.
 """
 
 from __future__ import annotations
@@ -101,20 +101,26 @@ def transport_mart_etl(
 
 
 def stage_rail_segments(t: Tables, staging: str, feeds: DataFrame | None = None) -> DataFrame:
-    """Stage the segments of accepted feeds not staged yet; ``feeds`` limits this call."""
-    spark = t.spark
+    """Stage the segments of accepted feeds that are new or changed; ``feeds`` limits this call.
+
+    Returns the staged segments of the feeds as they are now: those of feeds that
+    left the input, or whose rows have changed since, are not among them.
+    """
     accepted = gtfs.core_feeds(t.routes, t.trips, t.stop_times, t.stops)
-    done = files.staged_feeds(spark, staging)
-    todo = accepted if done is None else accepted.join(done, "feed_id", "left_anti")
+    inputs = [t.routes, t.trips, t.stop_times, t.stops, t.calendar, t.calendar_dates]
+    inputs.append(t.catalog.withColumnRenamed("id", "feed_id"))
+    current = materialize(files.fingerprints(inputs, "feed_id").join(accepted, "feed_id", "left_semi"), "feeds")
+    done = files.staged_feeds(t.spark, staging)
+    todo = current if done is None else current.join(done, ["feed_id", "fingerprint"], "left_anti")
     if feeds is not None:
         todo = todo.join(feeds.select("feed_id"), "feed_id", "left_semi")
     todo = materialize(todo, "feeds_to_stage")
-    if todo.limit(1).count() > 0:
-        segs = sg.rail_segments(
-            t.routes, t.trips, t.stop_times, t.stops, t.calendar, t.calendar_dates, t.catalog, accepted=todo
-        )
-        files.stage_by_feed(segs, staging)
-    return files.read_staged(spark, staging)
+    segs = sg.rail_segments(
+        t.routes, t.trips, t.stop_times, t.stops, t.calendar, t.calendar_dates, t.catalog, accepted=todo.select("feed_id")
+    )
+    if done is None or todo.limit(1).count() > 0:
+        files.stage_by_feed(segs, todo, staging)
+    return files.read_staged(current, segs.schema, staging)
 
 
 def rail_star_etl(

@@ -36,7 +36,14 @@ def validate_feeds(t: Tables, out_root: str) -> DataFrame:
     rejected = validation.filter(~F.col("accepted"))
     rejected.select("feed_id", "missing").write.mode("overwrite").parquet(f"{out_root}/rejected_feeds")
     files.quarantine_feeds(
-        {"gtfs_routes": t.routes, "gtfs_trips": t.trips, "gtfs_stop_times": t.stop_times, "gtfs_stops": t.stops},
+        {
+            "gtfs_routes": t.routes,
+            "gtfs_trips": t.trips,
+            "gtfs_stop_times": t.stop_times,
+            "gtfs_stops": t.stops,
+            "gtfs_calendar": t.calendar,
+            "gtfs_calendar_dates": t.calendar_dates,
+        },
         rejected,
         f"{out_root}/quarantine",
     )

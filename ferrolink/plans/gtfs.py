@@ -111,7 +111,7 @@ def trip_endpoints(stop_times: DataFrame) -> DataFrame:
     )
     ends = per_seq.groupBy("feed_id", "trip_id").agg(
         F.min(F.struct(F.col("seq"), F.col("c"))).alias("first"),
-        F.min(F.struct((-F.col("seq")).alias("neg"), F.col("seq"), F.col("c"))).alias("last"),
+        F.min(F.struct((-F.col("seq").cast("bigint")).alias("neg"), F.col("seq"), F.col("c"))).alias("last"),
         F.count(F.lit(1)).alias("n_calls"),
     )
     return ends.select(

@@ -27,6 +27,8 @@ STOP_COUNTRIES = ("FR", "DE", "GB", "IT", "ES", "NL", "FI", "BE", "AT", "PL", "S
 # One row in this many (by key hash) is held out for measuring accuracy.
 HOLDOUT_EVERY = 5
 SEED = 7
+# Stops of one name within this distance of each other are taken for one place.
+SAME_PLACE_KM = 30.0
 
 
 def holdout_rule(*keys: str) -> Column:
@@ -46,9 +48,14 @@ def _accuracy(predictions: DataFrame) -> float:
 
 
 def name_votes(labelled: DataFrame) -> DataFrame:
-    """Per lower-cased stop name, the country most labelled stops of that name carry."""
-    counts = labelled.groupBy("name", "country").agg(F.count(F.lit(1)).alias("n"))
-    return counts.groupBy("name").agg(F.max_by("country", F.struct("n", "country")).alias("name_vote"))
+    """Country and mean position per stop name whose labelled stops all agree on the country."""
+    named = labelled.filter("name != ''").groupBy("name").agg(
+        F.min("country").alias("name_vote"),
+        F.max("country").alias("_other"),
+        F.avg("stop_lat").alias("_name_lat"),
+        F.avg("stop_lon").alias("_name_lon"),
+    )
+    return named.filter(F.col("name_vote") == F.col("_other")).drop("_other")
 
 
 def _stop_country_model(train: DataFrame, trees: int, depth: int):
@@ -69,19 +76,20 @@ def _stop_country_model(train: DataFrame, trees: int, depth: int):
 
 
 def _predict_countries(model, votes: DataFrame, rows: DataFrame) -> DataFrame:
-    """The name vote where the name is known, else the forest's prediction."""
+    """The vote of near stops of the same name, else the forest's prediction."""
     labels = model.stages[0].labels
     back = IndexToString(inputCol="prediction", outputCol="forest_country", labels=labels)
     scored = back.transform(model.transform(rows.withColumn("country", F.lit(labels[0]))))
+    near = haversine_km("stop_lat", "stop_lon", "_name_lat", "_name_lon") <= SAME_PLACE_KM
     return scored.join(votes, "name", "left").withColumn(
-        "predicted_country", F.coalesce(F.col("name_vote"), F.col("forest_country"))
+        "predicted_country", F.coalesce(F.when(near, F.col("name_vote")), F.col("forest_country"))
     )
 
 
 def stop_country_imputation(resolved_stops: DataFrame, trees: int = 50, depth: int = 16) -> DataFrame:
     """Predict the country of stops that have none, from their name and coordinates.
 
-    A stop whose name labelled stops already carry takes their majority country
+    A stop near labelled stops of the same name takes their country, if they agree
     (the same station appears in several feeds); any other stop takes a random
     forest's prediction from its coordinates and name tokens. Accuracy is
     measured on the held-out fifth with votes and forest learned from the rest;

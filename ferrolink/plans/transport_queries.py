@@ -17,7 +17,6 @@ from ferrolink.plans.transport_mart import TransportMart
 # Largest page sizes a caller may ask for.
 JOURNEY_LIMIT_MAX = 10_000
 TRIPS_LIMIT_MAX = 20_000
-LIST_LIMIT_MAX = 20_000
 # Service kinds of the trip search and the label substrings that select them.
 TRIP_KINDS = {
     "tgv": ("tgv", "inoui"),
@@ -155,7 +154,7 @@ def list_vehicles(
         df = df.filter(F.col("specificite") == label)
     if train_type is not None:
         df = df.filter(F.col("train_type") == train_type)
-    return page(df, ["vehicule_id"], _cap(limit, LIST_LIMIT_MAX))
+    return page(df, ["vehicule_id"], limit)
 
 
 def served_stations(mart: TransportMart, mode: str) -> DataFrame:
@@ -180,7 +179,7 @@ def list_stations(
     if mode is not None:
         df = df.join(served_stations(mart, mode), "station_id", "left_semi")
     cols = ["station_id", "stop_id", "station_name", "latitude", "longitude", "pays"]
-    return page(df.select(*cols), [F.col("station_name").asc_nulls_last(), "station_id"], _cap(limit, LIST_LIMIT_MAX))
+    return page(df.select(*cols), [F.col("station_name").asc_nulls_last(), "station_id"], limit)
 
 
 def country_display_names(countries: DataFrame) -> DataFrame:

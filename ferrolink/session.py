@@ -43,8 +43,12 @@ def materialize(df: DataFrame, name: str = "table") -> DataFrame:
 
 
 def run_folder(spark: SparkSession, name: str) -> str:
-    """Default output folder of a job: under the shared checkpoint folder."""
-    return f"{checkpoint_dir(spark).rstrip('/')}/ferrolink-runs/{name}"
+    """A fresh output folder for one run, under the shared checkpoint folder.
+
+    A run that is to go on where another stopped gets that run's folder as an
+    argument instead.
+    """
+    return f"{checkpoint_dir(spark).rstrip('/')}/ferrolink-runs/{name}-{uuid.uuid4().hex}"
 
 
 def bounded_broadcast(df: DataFrame, max_rows: int = 1_000_000) -> DataFrame:

@@ -9,9 +9,11 @@ so a rerun after a stop leaves the same contents.
 from __future__ import annotations
 
 import logging
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 log = logging.getLogger(__name__)
 
@@ -74,38 +76,62 @@ def publish_tables(tables: list[tuple[str, DataFrame]], root: str) -> dict[str,
 
 
 def quarantine_feeds(tables: dict[str, DataFrame], rejected: DataFrame, root: str) -> None:
-    """Write every row of rejected feeds, with the reason, under ``root``/<table>."""
-    if rejected.limit(1).count() == 0:
-        return
+    """Write every row of rejected feeds, with the reason, under ``root``/<table>.
+
+    Tables are replaced, so an earlier run's rows go even when no feed is rejected.
+    """
     reasons = rejected.select("feed_id", F.concat(F.lit("missing "), F.array_join("missing", ",")).alias("reject_reason"))
+    none = rejected.limit(1).count() == 0
     for name, df in tables.items():
-        rows = df.join(reasons, "feed_id")
-        rows.write.mode("overwrite").partitionBy("feed_id").parquet(f"{root.rstrip('/')}/{name}")
+        path = f"{root.rstrip('/')}/{name}"
+        if not none or path_exists(df.sparkSession, path):
+            df.join(reasons, "feed_id").write.mode("overwrite").parquet(path)
+
+
+def fingerprints(tables: list[DataFrame], key: str) -> DataFrame:
+    """Per key one text that changes with any of its rows in ``tables``, in whatever order they come."""
+    sums = [
+        df.groupBy(key).agg(
+            F.count(F.lit(1)).alias("n"), F.sum(F.xxhash64(F.lit(i), *df.columns).cast("decimal(38,0)")).alias("h")
+        )
+        for i, df in enumerate(tables)
+    ]
+    total = reduce(DataFrame.union, sums).groupBy(key).agg(F.sum("n").alias("n"), F.sum("h").alias("h"))
+    return total.select(key, F.concat_ws(":", "n", "h").alias("fingerprint"))
 
 
 def staged_feeds(spark: SparkSession, staging: str) -> DataFrame | None:
+    """Feeds staged so far, each with the fingerprint of the input that was staged last."""
     manifest = f"{staging.rstrip('/')}/_staged_feeds"
     if not path_exists(spark, manifest):
         return None
-    return spark.read.parquet(manifest).select("feed_id").distinct()
+    return spark.read.parquet(manifest).groupBy("feed_id").agg(F.max_by("fingerprint", "staged_at").alias("fingerprint"))
 
 
-def stage_by_feed(rows: DataFrame, staging: str) -> None:
-    """Write the feeds present in ``rows`` into the staging table, replacing only those feeds.
+def stage_by_feed(rows: DataFrame, feeds: DataFrame, staging: str) -> None:
+    """Write the rows of ``feeds`` into the staging table, replacing only those feeds.
 
-    Data goes first, then the feed ids are recorded; a stop in between only
-    means the feed is staged again, which replaces rather than doubles it.
+    ``feeds`` has ``feed_id`` and ``fingerprint``; every row carries its feed's
+    fingerprint. Data goes first, then the feeds are recorded; a stop in between
+    only means the feed is staged again, which replaces rather than doubles it.
     """
     path = staging.rstrip("/")
     (
-        rows.write.mode("overwrite")
+        rows.join(feeds, "feed_id")
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("feed_id")
         .parquet(f"{path}/segments")
     )
-    done = rows.select("feed_id").distinct().withColumn("staged_at", F.current_timestamp())
-    done.write.mode("append").parquet(f"{path}/_staged_feeds")
+    feeds.withColumn("staged_at", F.current_timestamp()).write.mode("append").parquet(f"{path}/_staged_feeds")
+
 
+def read_staged(feeds: DataFrame, schema: StructType, staging: str) -> DataFrame:
+    """Staged rows that match the feeds' present fingerprints.
 
-def read_staged(spark: SparkSession, staging: str) -> DataFrame:
-    return spark.read.parquet(f"{staging.rstrip('/')}/segments")
+    The schema is given because feed ids come back from folder names, where one
+    like ``0012`` would read as a number.
+    """
+    stored = StructType([*schema.fields, StructField("fingerprint", StringType())])
+    staged = feeds.sparkSession.read.schema(stored).parquet(f"{staging.rstrip('/')}/segments")
+    return staged.join(feeds, ["feed_id", "fingerprint"], "left_semi").select(*schema.names)
