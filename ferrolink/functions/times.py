@@ -61,6 +61,11 @@ def parse_yyyymmdd(c) -> Column:
     return F.when(t.rlike(r"^[0-9]{8}$"), F.try_to_date(t, "yyyyMMdd"))
 
 
+def utc_day(c) -> Column:
+    """UTC date of a timestamp, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(col_of(c)) / 86400).cast("int"))
+
+
 def date_key(c) -> Column:
     """A date as its ``yyyyMMdd`` integer."""
     return F.date_format(col_of(c), "yyyyMMdd").cast("int")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ferrolink.plans import flights as fl
-from ferrolink.plans import gtfs
+from ferrolink.plans import gtfs, traffic
 from ferrolink.plans import transport_mart as tm
 from ferrolink.plans import transport_queries as tq
 from ferrolink.session import materialize, run_folder
@@ -143,3 +143,18 @@ def coverage_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def mart_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tq.mart_totals(transport_mart(spark, tables_dir))
+
+
+def daily_rail_air_traffic(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trains running and flights leaving per day and country."""
+    t = Tables(spark, tables_dir)
+    rail = gtfs.canonical_trips(t.routes, t.trips, t.stop_times, t.stops, t.catalog)
+    air = fl.flight_list_trips(t.flight_list, fl.airport_reference(t.airports), keep=("filed_off_block_time",))
+    return traffic.daily_rail_air_traffic(rail, t.trips, t.calendar, t.calendar_dates, air)
+
+
+def replaceable_flights(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Air routes with the direct trains that could replace them."""
+    t = Tables(spark, tables_dir)
+    air = fl.flight_list_trips(t.flight_list, fl.airport_reference(t.airports))
+    return traffic.replaceable_flights(air, t.routes, t.trips, t.stop_times, gtfs.resolve_parent_stops(t.stops))

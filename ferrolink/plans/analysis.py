@@ -173,7 +173,7 @@ def approx_distance_quantiles(trips: DataFrame, accuracy: int = 100_000) -> Data
 
 
 def busiest_station_pairs(trips: DataFrame, k: int = 100) -> DataFrame:
-    """The k most frequent unordered station pairs, each station written name|country.
+    """The k most frequent unordered station pairs, each written name|latitude|longitude|country.
 
     Pairs are counted exactly by full station key (map-side combined, so a hot
     pair costs one row per task); exact counts satisfy any error bound.
@@ -191,11 +191,14 @@ def busiest_station_pairs(trips: DataFrame, k: int = 100) -> DataFrame:
     pairs = trips.select(F.least(d, a).alias("a"), F.greatest(d, a).alias("b"))
     counts = pairs.groupBy("a", "b").agg(F.count(F.lit(1)).alias("count_estimate"))
     top = counts.orderBy(F.col("count_estimate").desc(), "a", "b").limit(k)
-    return top.select(
-        F.concat_ws("|", "a.name", "a.country").alias("station_a"),
-        F.concat_ws("|", "b.name", "b.country").alias("station_b"),
-        "count_estimate",
-    )
+
+    def written(s: str):
+        # Adding zero takes the sign from a negative zero.
+        degrees = [F.format_string("%.4f", F.col(f"{s}.{c}") + F.lit(0.0)) for c in ("lat", "lon")]
+        parts = [F.col(f"{s}.name"), *degrees, F.col(f"{s}.country")]
+        return F.concat_ws("|", *[F.coalesce(p, F.lit("null")) for p in parts])
+
+    return top.select(written("a").alias("station_a"), written("b").alias("station_b"), "count_estimate")
 
 
 def operator_night_share(segments: DataFrame) -> DataFrame:

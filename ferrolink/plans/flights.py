@@ -101,10 +101,14 @@ def flight_list_trips(flights: DataFrame, airports_ref: DataFrame, keep=()) -> D
     )
 
 
-def flight_legs_trips(legs: DataFrame, default_country: str | None = None) -> DataFrame:
-    """Coordinate-based legs as air trips; missing countries take ``default_country``."""
+def flight_legs_trips(legs: DataFrame, default_country: str | None = None, keep=()) -> DataFrame:
+    """Coordinate-based legs as air trips; missing countries take ``default_country``.
+
+    ``keep`` names extra columns to carry along.
+    """
     default = F.lit(default_country.strip().upper() if default_country else None).cast("string")
     out = legs.select(
+        *keep,
         F.lit(AIR).alias("transport_type"),
         F.coalesce(blank_to_null("airline"), F.lit("Avion")).alias("specificite"),
         F.lit(None).cast("int").alias("train_type"),

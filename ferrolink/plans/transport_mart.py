@@ -56,6 +56,8 @@ def union_sources(gtfs: DataFrame | None, flight_list: DataFrame | None, flight_
             flight_list.withColumn("source", F.lit("flight_list"))
             .withColumn("feed_id", F.lit(None).cast("string"))
             .withColumn("source_id", F.col("flight_id").cast("string"))
+            .withColumn("departure_stop_id", F.col("departure_code"))
+            .withColumn("arrival_stop_id", F.col("arrival_code"))
         )
     if flight_legs is not None:
         frames.append(

@@ -254,8 +254,8 @@ united AS (
     FROM gtfs_canonical_trips
     UNION ALL
     SELECT 'flight_list', NULL, CAST(flight_id AS VARCHAR), transport_type, specificite, train_type, is_night,
-           NULL, NULL, NULL, departure_station, departure_lat, departure_lon, departure_country,
-           NULL, arrival_station, arrival_lat, arrival_lon, arrival_country
+           NULL, NULL, departure_code, departure_station, departure_lat, departure_lon, departure_country,
+           arrival_code, arrival_station, arrival_lat, arrival_lon, arrival_country
     FROM flight_list_trips
     UNION ALL
     SELECT 'flight_legs', NULL, NULL, transport_type, specificite, train_type, is_night,

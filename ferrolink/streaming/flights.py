@@ -7,9 +7,10 @@ per (day, country, route) and per hour.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ferrolink.functions.times import utc_day
 from ferrolink.plans.flights import flight_list_trips
 from ferrolink.streaming.results import run_to_table
 
@@ -19,11 +20,6 @@ def flight_source(spark: SparkSession, folder: str, schema, files_per_batch: int
     return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
 
 
-def utc_day(time: str) -> Column:
-    """UTC date of a timestamp, whatever the session's time zone."""
-    return F.date_from_unix_date(F.floor(F.unix_seconds(F.col(time)) / 86400).cast("int"))
-
-
 def route_day_counts(flights: DataFrame, airports_ref: DataFrame, watermark: str | None = None) -> DataFrame:
     """Kept commercial European flights per departure day, country and route."""
     kept = flight_list_trips(flights, airports_ref, keep=("filed_off_block_time",))

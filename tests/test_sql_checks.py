@@ -7,7 +7,7 @@ import os
 import pytest
 
 from ferrolink.jobs import reports, star, transport
-from ferrolink.plans import star_sql, transport_sql
+from ferrolink.plans import star_sql, traffic_sql, transport_sql
 from frames import assert_same_rows, duckdb_over
 
 CASES = [
@@ -26,6 +26,8 @@ CASES = [
     (transport.list_operators, transport_sql.LIST_OPERATORS_SQL),
     (transport.mart_totals, transport_sql.MART_TOTALS_SQL),
     (transport.coverage_stats, transport_sql.COVERAGE_STATS_SQL),
+    (transport.daily_rail_air_traffic, traffic_sql.DAILY_RAIL_AIR_TRAFFIC_SQL),
+    (transport.replaceable_flights, traffic_sql.REPLACEABLE_FLIGHTS_SQL),
     (star.service_dates, star_sql.SERVICE_DATES_SQL),
     (star.rail_segments, star_sql.RAIL_SEGMENTS_SQL),
     (star.canonical_station_names, star_sql.CANONICAL_STATION_NAMES_SQL),
