@@ -12,18 +12,19 @@ to all tasks; each block passes over the corpus once more.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
-from itertools import islice
+from itertools import islice, repeat
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-WORD = re.compile(r"\w+")
+#: Bytes that separate words: all of ASCII but letters and digits.
+BREAKS = bytes(b for b in range(128) if not chr(b).isalnum())
+AS_SPACES = bytes.maketrans(BREAKS, b" " * len(BREAKS))
 SEED_WORDS = 4
 #: A seed is left out if this many times as many texts have it as the item's typical seed.
 COMMON_FACTOR = 10
@@ -34,30 +35,35 @@ BLOCK_ITEMS = 5_000
 LEAKS = "array<struct<item_id: string, similarity: double, start_word: int, end_word: int>>"
 
 
+def plain_words(text: str | None) -> list[bytes]:
+    """Lower-case words of a text without ASCII punctuation, as UTF-8 bytes."""
+    return (text or "").lower().encode("utf-8", "replace").translate(AS_SPACES).split()
+
+
 @dataclass(frozen=True)
 class Items:
     """Test items of one block with their seeds, sorted by key."""
 
     ids: list[str]
     words: list[np.ndarray]
-    numbers: dict[str, int]
+    numbers: dict[bytes, int]
     keys: np.ndarray
     item: np.ndarray
     place: np.ndarray
 
 
-def _keys(numbers: np.ndarray) -> np.ndarray:
-    """A key for each n-gram of word numbers; equal n-grams have equal keys."""
-    keys = np.zeros(max(0, numbers.size - SEED_WORDS + 1), dtype=np.uint64)
+def _keys(numbers: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """A key for the n-gram of word numbers at each place; equal n-grams have equal keys."""
+    keys = np.zeros(places.size, dtype=np.uint64)
     for i in range(SEED_WORDS):
-        keys = keys * np.uint64(0x9E3779B97F4A7C15) + numbers[i : i + keys.size].astype(np.uint64)
+        keys = keys * np.uint64(0x9E3779B97F4A7C15) + numbers[places + i].astype(np.uint64)
     return keys
 
 
 def item_block(rows: list[tuple[str, str]]) -> Items:
-    numbers: dict[str, int] = {}
-    words = [np.array([numbers.setdefault(w, len(numbers) + 1) for w in WORD.findall(t.lower())], dtype=np.int64) for _, t in rows]
-    keys = [_keys(w) for w in words]
+    numbers: dict[bytes, int] = {}
+    words = [np.array([numbers.setdefault(w, len(numbers) + 1) for w in plain_words(t)], dtype=np.int64) for _, t in rows]
+    keys = [_keys(w, np.arange(max(0, w.size - SEED_WORDS + 1))) for w in words]
     item = np.repeat(np.arange(len(rows)), [k.size for k in keys])
     place = np.concatenate([np.arange(k.size) for k in keys])
     flat = np.concatenate(keys)
@@ -70,13 +76,14 @@ def seed_hits(text: str | None, items: Items) -> tuple[np.ndarray, np.ndarray, n
 
     A place that matches a seed of several items comes up once for each.
     """
-    known = items.numbers.get
-    numbers = np.array([known(w, 0) for w in WORD.findall((text or "").lower())], dtype=np.int64)
-    if numbers.size < SEED_WORDS or not items.keys.size:
-        return numbers, numbers[:0], numbers[:0]
-    outside = np.append(0, np.cumsum(numbers == 0))
-    places = np.flatnonzero(outside[SEED_WORDS:] == outside[:-SEED_WORDS])
-    keys = _keys(numbers)[places]
+    words = plain_words(text)
+    numbers = np.fromiter(map(items.numbers.get, words, repeat(0)), dtype=np.int64, count=len(words))
+    # Places from which a whole n-gram of words that items have starts.
+    known, starts = numbers != 0, max(0, numbers.size - SEED_WORDS + 1)
+    places = np.flatnonzero(np.logical_and.reduce([known[i : i + starts] for i in range(SEED_WORDS)]))
+    if not places.size:
+        return numbers, places, places
+    keys = _keys(numbers, places)
     first, last = np.searchsorted(items.keys, keys), np.searchsorted(items.keys, keys, side="right")
     counts = last - first
     within = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
