@@ -33,7 +33,7 @@ RIDGE = 1e-3
 def spectrum(text: str | None) -> np.ndarray | None:
     """Places of the n-grams a text has; None if it has no letter."""
     letters = NOT_LETTERS.sub(" ", (text or "").lower()).strip()
-    if not letters:
+    if not any(map(str.isalpha, letters)):  # some number signs are neither letters nor digits
         return None
     codes = np.frombuffer(f" {letters} ".encode("utf-32-le", "replace"), dtype=np.uint32)
     present = np.zeros(WIDTH, dtype=bool)

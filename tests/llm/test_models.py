@@ -20,7 +20,7 @@ def speak(rng, language, n):
 def test_languages_are_told_apart(spark):
     rng = random.Random(1)
     rows = [(i, speak(rng, lang, rng.randrange(2, 60)), lang) for i, lang in enumerate(["aa", "bb", "cc", "aa", "aa"] * 80)]
-    rows += [(900, None, "aa"), (901, "12 !?", "bb"), (902, "kato", None), (None, "kato", "aa")]
+    rows += [(900, None, "aa"), (901, "12 !? ½²", "bb"), (902, "kato", None), (None, "kato", "aa")]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
     model = li.train(docs.filter("doc_id % 5 != 0"))
     assert model.languages == ["aa", "bb", "cc"]
