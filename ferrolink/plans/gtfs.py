@@ -23,6 +23,7 @@ from ferrolink.functions.transport import (
     route_text,
     train_label,
 )
+from ferrolink.session import bounded_broadcast, materialize
 from ferrolink.sources.tables import CORE_GTFS
 
 def route_modes(routes: DataFrame, keep_measures: bool = False) -> DataFrame:
@@ -192,6 +193,15 @@ def core_feeds(routes: DataFrame, trips: DataFrame, stop_times: DataFrame, stops
     return out
 
 
+def feed_list(accepted: DataFrame) -> DataFrame:
+    """The accepted feed ids, written once and broadcast if there are few enough.
+
+    Tables are filtered by it where they are read. A shuffle by feed would put a
+    large feed's stop calls into one task.
+    """
+    return bounded_broadcast(materialize(accepted.select("feed_id").distinct(), "accepted_feeds"))
+
+
 def unique_trips(trips: DataFrame) -> DataFrame:
     """One row per (feed_id, trip_id); exact repeats collapse, differing rows keep the smallest."""
     cols = [c for c in ("route_id", "service_id", "trip_short_name", "distance", "emissions") if c in trips.columns]
@@ -229,13 +239,14 @@ def canonical_trips(
     """
     if accepted is None:
         accepted = core_feeds(routes, trips, stop_times, stops)
+    accepted = feed_list(accepted)
     base_trips = unique_trips(trips.join(accepted, "feed_id", "left_semi"))
     ends = trip_endpoints(stop_times.join(accepted, "feed_id", "left_semi")).select(
         "feed_id", "trip_id", "departure_stop_id", "arrival_stop_id"
     )
     modes = route_modes(routes, keep_measures=True)
     resolved = resolve_parent_stops(stops)
-    countries = feed_countries(catalog)
+    countries = bounded_broadcast(feed_countries(catalog))
 
     joined = (
         ends.join(base_trips, ["feed_id", "trip_id"])

@@ -18,6 +18,7 @@ from ferrolink.functions.geo import RAIL_FACTOR, haversine_km, point_in_range, p
 from ferrolink.functions.text import blank_to_null, parse_int, upper_trim
 from ferrolink.functions.times import night_by_time, normalize_time, parse_yyyymmdd
 from ferrolink.plans import gtfs
+from ferrolink.session import bounded_broadcast
 
 # Route types a rail segment may have: the basic rail code and the railway range.
 RAIL_ROUTE_TYPES = (2,) + tuple(range(100, 118))
@@ -114,6 +115,7 @@ def rail_segments(
     """One segment per trip with endpoints, with the end stops' countries kept beside it."""
     if accepted is None:
         accepted = gtfs.core_feeds(routes, trips, stop_times, stops)
+    accepted = gtfs.feed_list(accepted)
     base_trips = gtfs.unique_trips(trips.join(accepted, "feed_id", "left_semi"))
     ends = gtfs.trip_endpoints(stop_times.join(accepted, "feed_id", "left_semi"))
     route_types = (
@@ -138,7 +140,7 @@ def rail_segments(
         .join(route_types, ["feed_id", "route_id"], "left")
         .join(side("departure"), ["feed_id", "departure_stop_id"], "left")
         .join(side("arrival"), ["feed_id", "arrival_stop_id"], "left")
-        .join(gtfs.feed_countries(catalog), "feed_id", "left")
+        .join(bounded_broadcast(gtfs.feed_countries(catalog)), "feed_id", "left")
         .join(dates, ["feed_id", "service_id"], "left")
     )
     dep_c = upper_trim("departure_country_raw")

@@ -19,7 +19,7 @@ from ferrolink.functions.times import normalize_time
 from ferrolink.operators.keys import asc, with_dense_key
 from ferrolink.plans import gtfs
 from ferrolink.plans.segments import service_dates, valid_stops
-from ferrolink.session import materialize
+from ferrolink.session import bounded_broadcast, materialize
 
 # Time values that mean "no time" in the time dimension, compared trimmed and lower-cased.
 MISSING_TIME_WORDS = ("", "na", "nan", "none")
@@ -285,6 +285,7 @@ def trip_stop_detail(
     st = stop_times
     tr = trips
     if accepted is not None:
+        accepted = gtfs.feed_list(accepted)
         st = st.join(accepted, "feed_id", "left_semi")
         tr = tr.join(accepted, "feed_id", "left_semi")
     calls = st.select(
@@ -303,7 +304,7 @@ def trip_stop_detail(
     one = joined.groupBy("feed_id", "trip_id", "date_value", "stop_sequence").agg(best).select(
         "feed_id", "trip_id", "date_value", "stop_sequence", "c.*"
     )
-    one = one.join(gtfs.feed_countries(catalog), "feed_id", "left")
+    one = one.join(bounded_broadcast(gtfs.feed_countries(catalog)), "feed_id", "left")
     shaped = one.select(
         "feed_id",
         F.col("feed_country").alias("country_code"),

@@ -34,6 +34,37 @@ def test_no_python_and_no_global_window_over_data(spark, data_root, job):
             assert first.startswith("_key_range"), first
 
 
+def over_stop_times(plan, found: list[str], above: tuple[str, ...] = ()) -> list[str]:
+    """Exchanges that the stop calls pass through, as text."""
+    text = plan.simpleString(1000)
+    above = (*above, text) if text.startswith("Exchange") else above
+    children = plan.children()
+    if "gtfs_stop_times" in text:
+        found.extend(above)
+    for i in range(children.size()):
+        over_stop_times(children.apply(i), found, above)
+    return found
+
+
+def test_stop_calls_are_never_shuffled_by_feed_alone(spark, data_root):
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    before = {k: spark.conf.get(k) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
+    try:
+        df = star.rail_segments(spark, os.path.join(data_root, "sf0.001"))
+        trips = transport.filtered_trips(spark, os.path.join(data_root, "sf0.001"))
+        plans = [d._jdf.queryExecution().executedPlan() for d in (df, trips)]
+        shuffles = [e for plan in plans for e in over_stop_times(plan, [])]
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    by_trip = [e for e in shuffles if re.search(r"hashpartitioning\(feed_id#\d+, trip_id#\d+", e)]
+    assert by_trip
+    by_feed = [e for e in shuffles if re.search(r"hashpartitioning\(feed_id#\d+, \d+\)", e)]
+    assert not by_feed, by_feed
+
+
 def test_reverse_dedupe_is_idempotent(spark, data_root):
     from ferrolink.plans import segments as sg
     from ferrolink.sources.tables import Tables
