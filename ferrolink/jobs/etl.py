@@ -62,7 +62,7 @@ def mart_from_snapshots(
     trips = files.load_snapshots(spark, root, ids, new_extract)
     mart = tm.TransportMart.build(trips.select(*tm.TRIP_COLUMNS))
     out = out_root or default_root(spark, "transport_mart")
-    files.publish_tables([("station", mart.stations), ("vehicule", mart.vehicles), ("trajet", mart.trips)], out)
+    files.publish_tables(mart.tables(), out)
     return spark.read.parquet(f"{out}/trajet")
 
 
@@ -93,10 +93,7 @@ def transport_mart_etl(
     ignored = materialize(catalog.update_ignore_list(t.catalog, yielded, existing), "ignore_list")
     catalog.write_ignore_list(ignored, ignore_path)
 
-    mart = tm.TransportMart.build(trips)
-    files.publish_tables(
-        [("station", mart.stations), ("vehicule", mart.vehicles), ("trajet", mart.trips)], f"{out}/mart"
-    )
+    files.publish_tables(tm.TransportMart.build(trips).tables(), f"{out}/mart")
     return spark.read.parquet(f"{out}/mart/trajet")
 
 

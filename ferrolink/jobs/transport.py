@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ferrolink.plans import flights as fl
-from ferrolink.plans import gtfs, traffic
+from ferrolink.plans import gtfs, reach, traffic
 from ferrolink.plans import transport_mart as tm
 from ferrolink.plans import transport_queries as tq
 from ferrolink.session import materialize, run_folder
@@ -158,3 +160,13 @@ def replaceable_flights(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     air = fl.flight_list_trips(t.flight_list, fl.airport_reference(t.airports))
     return traffic.replaceable_flights(air, t.routes, t.trips, t.stop_times, gtfs.resolve_parent_stops(t.stops))
+
+
+def rail_reach(
+    spark: SparkSession, tables_dir: str, day: dt.date = dt.date(2026, 3, 17), origin: tuple[float, float] | None = None
+) -> DataFrame:
+    """Earliest arrival by train at every place reachable from ``origin`` (default: the busiest) on ``day``."""
+    t = Tables(spark, tables_dir)
+    accepted = gtfs.feed_list(gtfs.core_feeds(t.routes, t.trips, t.stop_times, t.stops))
+    trains = reach.trains_on(t.routes, t.trips, t.calendar, t.calendar_dates, accepted, day)
+    return reach.rail_reach(reach.train_calls(t.stop_times, gtfs.resolve_parent_stops(t.stops), trains), origin)

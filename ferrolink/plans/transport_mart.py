@@ -9,8 +9,10 @@ window (see :mod:`ferrolink.operators.keys`).
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cached_property, reduce
+from operator import and_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ferrolink.functions.geo import MIN_TRIP_KM, RAIL_FACTOR, haversine_km, point_in_range, round4
@@ -20,6 +22,10 @@ from ferrolink.session import materialize
 
 # Vehicle labels are stored in at most this many characters.
 LABEL_MAX_CHARS = 256
+# What tells vehicles, stations and trips of the mart apart.
+VEHICLE_KEY = ("type_transport", "specificite", "train_type")
+STATION_KEY = ("k_name", "latitude", "longitude", "pays")
+FACT_KEY = ("vehicule_id", "departure_station_id", "arrival_station_id")
 
 TRIP_COLUMNS = (
     "source",
@@ -92,9 +98,6 @@ def measure_trips(trips: DataFrame, min_km: float = MIN_TRIP_KM, rail_factor: fl
     return measured.select(*TRIP_COLUMNS)
 
 
-KEY_PARTS = ("name", "lat", "lon", "country")
-
-
 def station_key(prefix: str) -> list[Column]:
     """Station key of one trip end: lower-cased name, 4-place coordinates, upper country."""
     return [
@@ -122,13 +125,11 @@ def trip_ends(trips: DataFrame) -> DataFrame:
     )
 
 
-def station_table(trips: DataFrame) -> DataFrame:
-    """One station per distinct key over both trip ends, dense ids in key order."""
+def distinct_stations(trips: DataFrame) -> DataFrame:
+    """One station per distinct key over both trip ends."""
     pick = F.min(F.struct(F.col("stop_id").isNull().alias("no_id"), "stop_id", "name_trim")).alias("p")
     stations = trip_ends(trips).groupBy("k_name", "k_lat", "k_lon", "k_country").agg(pick)
-    keyed = with_dense_key(stations, "station_id", asc("k_name", "k_lat", "k_lon", "k_country"))
-    return keyed.select(
-        "station_id",
+    return stations.select(
         F.col("p.stop_id").alias("stop_id"),
         F.col("p.name_trim").alias("station_name"),
         F.col("k_lat").alias("latitude"),
@@ -138,84 +139,72 @@ def station_table(trips: DataFrame) -> DataFrame:
     )
 
 
+def station_table(trips: DataFrame) -> DataFrame:
+    """The distinct stations with dense ids in key order."""
+    return with_dense_key(distinct_stations(trips), "station_id", asc(*STATION_KEY))
+
+
 def vehicle_label(c: str = "specificite") -> Column:
     return F.substring(F.col(c), 1, LABEL_MAX_CHARS)
 
 
+def distinct_vehicles(trips: DataFrame) -> DataFrame:
+    """Distinct mode, label (cut to 256 characters) and train type."""
+    return trips.select(F.col("transport_type").alias("type_transport"), vehicle_label().alias("specificite"), "train_type").distinct()
+
+
 def vehicle_table(trips: DataFrame) -> DataFrame:
-    """Distinct mode, label (cut to 256 characters) and train type, dense ids."""
-    distinct = trips.select(
-        F.col("transport_type").alias("type_transport"),
-        vehicle_label().alias("specificite"),
-        "train_type",
-    ).distinct()
-    return with_dense_key(distinct, "vehicule_id", asc("type_transport", "specificite", "train_type"))
+    """The distinct vehicles with dense ids in key order."""
+    return with_dense_key(distinct_vehicles(trips), "vehicule_id", asc(*VEHICLE_KEY))
 
 
-def _null_safe(left: DataFrame, right: DataFrame, pairs) -> Column:
-    cond = F.lit(True)
-    for lc, rc in pairs:
-        cond = cond & left[lc].eqNullSafe(right[rc])
-    return cond
+def same_values(left: DataFrame, right: DataFrame, pairs) -> Column:
+    """Join condition under which null equals null, for (left column, right column) pairs."""
+    return reduce(and_, [left[a].eqNullSafe(right[b]) for a, b in pairs])
+
+
+def with_key_name(stations: DataFrame) -> DataFrame:
+    """Published stations with the lower-case name that is part of their key."""
+    return stations.withColumn("k_name", F.lower("station_name"))
 
 
 def trip_fact(trips: DataFrame, stations: DataFrame, vehicles: DataFrame) -> DataFrame:
-    """One row per vehicle and unordered station pair; the smaller station id departs."""
-    t = trips.select(
-        F.col("transport_type").alias("t_type"),
-        vehicle_label().alias("t_label"),
-        F.col("train_type").alias("t_train_type"),
-        "is_night",
-        "distance_km",
-        "co2_kg",
-        *[e.alias(f"d_{n}") for e, n in zip(station_key("departure"), KEY_PARTS)],
-        *[e.alias(f"a_{n}") for e, n in zip(station_key("arrival"), KEY_PARTS)],
-    )
-    v = vehicles.select(
-        F.col("vehicule_id"),
-        F.col("type_transport").alias("v_type"),
-        F.col("specificite").alias("v_label"),
-        F.col("train_type").alias("v_train_type"),
-    )
-    key_cols = ["k_name", "latitude", "longitude", "pays"]
+    """One row per vehicle and unordered station pair; the smaller station id departs.
 
-    def st(prefix: str) -> DataFrame:
-        return stations.select(
-            F.col("station_id").alias(f"{prefix}_id"),
-            *[F.col(c).alias(f"{prefix}s_{i}") for i, c in enumerate(key_cols)],
+    Trips collapse on their own values first, so only one row per pair looks up its
+    ids and a hub's many trips never meet on its station key.
+    """
+    ends = [
+        F.struct(*[e.alias(n) for e, n in zip(station_key(side), STATION_KEY, strict=True)])
+        for side in ("departure", "arrival")
+    ]
+    pairs = (
+        trips.select(
+            F.col("transport_type").alias("type_transport"),
+            vehicle_label().alias("specificite"),
+            "train_type",
+            F.sort_array(F.array(*ends)).alias("ends"),
+            F.struct("is_night", "distance_km", "co2_kg").alias("m"),
         )
-
-    ds, as_ = st("d"), st("a")
-    j = t.join(v, _null_safe(t, v, [("t_type", "v_type"), ("t_label", "v_label"), ("t_train_type", "v_train_type")]))
-    j = j.join(ds, _null_safe(j, ds, [(f"d_{n}", f"ds_{i}") for i, n in enumerate(KEY_PARTS)]))
-    j = j.join(
-        as_, _null_safe(j, as_, [(f"a_{n}", f"as_{i}") for i, n in enumerate(KEY_PARTS)])
-    )
-    lo = F.least("d_id", "a_id")
-    hi = F.greatest("d_id", "a_id")
-    collapsed = (
-        j.groupBy("vehicule_id", lo.alias("departure_station_id"), hi.alias("arrival_station_id"))
-        .agg(F.min(F.struct("is_night", "distance_km", "co2_kg")).alias("m"))
-        .select("vehicule_id", "departure_station_id", "arrival_station_id", "m.*")
+        .groupBy(*VEHICLE_KEY, "ends")
+        .agg(F.min("m").alias("m"))
+        .select(*VEHICLE_KEY, "m.*", *[F.col("ends")[i][n].alias(f"{n}_{i}") for i in (0, 1) for n in STATION_KEY])
     )
-    keyed = with_dense_key(
-        collapsed,
-        "trajet_id",
-        asc("vehicule_id", "departure_station_id", "arrival_station_id"),
-        key_type="bigint",
-    )
-    return keyed.select(
-        "trajet_id",
+    found = pairs.join(vehicles, same_values(pairs, vehicles, zip(VEHICLE_KEY, VEHICLE_KEY, strict=True)))
+    for i in (0, 1):
+        end = stations.select(F.col("station_id").alias(f"id_{i}"), *[F.col(n).alias(f"key_{n}_{i}") for n in STATION_KEY])
+        found = found.join(end, same_values(found, end, [(f"{n}_{i}", f"key_{n}_{i}") for n in STATION_KEY]))
+    return found.select(
         F.col("vehicule_id").cast("int"),
         "is_night",
-        F.col("departure_station_id").cast("int"),
-        F.col("arrival_station_id").cast("int"),
+        F.least("id_0", "id_1").cast("int").alias("departure_station_id"),
+        F.greatest("id_0", "id_1").cast("int").alias("arrival_station_id"),
         "distance_km",
         "co2_kg",
     )
 
 
-@dataclass
+@dataclass(repr=False)
 class TransportMart:
     """The three tables of the transport mart."""
 
@@ -224,18 +213,18 @@ class TransportMart:
     trips: DataFrame
 
     @classmethod
-    def build(cls, filtered: DataFrame, persist: bool = True) -> "TransportMart":
-        """Build the mart; ``persist`` writes the trips once so the three tables share them.
-
-        Each keyed table is already read from its written key-assignment rows
-        (see ``with_dense_key``), so it is cheap to reuse without another write.
-        """
-        if persist:
-            filtered = materialize(filtered, "filtered_trips")
-        stations = station_table(filtered)
-        vehicles = vehicle_table(filtered)
-        fact = trip_fact(filtered, stations, vehicles)
-        return cls(stations.drop("k_name"), vehicles, fact)
+    def build(cls, filtered: DataFrame) -> TransportMart:
+        """The mart of filtered trips, which are written once for all three tables."""
+        return BuiltMart(materialize(filtered, "filtered_trips"))
+
+    @classmethod
+    def load(cls, spark: SparkSession, root: str) -> TransportMart:
+        """A published mart: the folder holds ``station``, ``vehicule`` and ``trajet``."""
+        return cls(*[spark.read.parquet(f"{root.rstrip('/')}/{name}") for name in ("station", "vehicule", "trajet")])
+
+    def tables(self) -> list[tuple[str, DataFrame]]:
+        """Names and tables in the order in which they are published."""
+        return [("station", self.stations), ("vehicule", self.vehicles), ("trajet", self.trips)]
 
     def enriched(self, mode: str | None = None) -> DataFrame:
         """Fact rows with vehicle and both stations by left lookup."""
@@ -258,3 +247,23 @@ class TransportMart:
         if mode is not None:
             out = out.filter(F.col("type_transport") == mode)
         return out
+
+
+class BuiltMart(TransportMart):
+    """A mart whose tables are built when first used."""
+
+    def __init__(self, filtered: DataFrame):
+        self.filtered = filtered
+
+    @cached_property
+    def stations(self) -> DataFrame:
+        return station_table(self.filtered).drop("k_name")
+
+    @cached_property
+    def vehicles(self) -> DataFrame:
+        return vehicle_table(self.filtered)
+
+    @cached_property
+    def trips(self) -> DataFrame:
+        fact = trip_fact(self.filtered, with_key_name(self.stations), self.vehicles)
+        return with_dense_key(fact, "trajet_id", asc(*FACT_KEY), key_type="bigint")

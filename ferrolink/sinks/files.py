@@ -25,6 +25,13 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def subfolders(spark: SparkSession, path: str) -> list[str]:
+    """Folders directly under ``path``; none if it does not exist."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return [s.getPath().toString() for s in fs.listStatus(p) if s.isDirectory()] if fs.exists(p) else []
+
+
 def free_snapshot_id(spark: SparkSession, root: str, snapshot_id: str) -> str:
     """``snapshot_id`` if unused under ``root``, else the first free ``_01``, ``_02``, ..."""
     candidate = snapshot_id
