@@ -20,6 +20,7 @@ from ferrolink.plans import star_mart as sm
 from ferrolink.plans import transport_mart as tm
 from ferrolink.session import materialize, run_folder
 from ferrolink.sinks import files
+from ferrolink.sources.feed_files import read_drop_folder
 from ferrolink.sources.tables import Tables
 
 SNAPSHOT_COLUMNS = (
@@ -97,6 +98,28 @@ def transport_mart_etl(
     return spark.read.parquet(f"{out}/mart/trajet")
 
 
+def transport_files_etl(
+    spark: SparkSession, inputs_dir: str, tables_dir: str, out_root: str | None = None, snapshot_id: str = "transport"
+) -> DataFrame:
+    """A drop folder of feeds and flight files to a snapshot of filtered trips.
+
+    ``tables_dir`` holds the feed catalog and the airports. Inputs that could not be
+    used are listed with the reason in ``reports/rejected_inputs``.
+    """
+    out = (out_root or default_root(spark, "transport_files")).rstrip("/")
+    dropped = read_drop_folder(spark, inputs_dir)
+    dropped.rejected.write.mode("overwrite").parquet(f"{out}/reports/rejected_inputs")
+    t = Tables(spark, tables_dir)
+    rail = gtfs.canonical_trips(
+        dropped.routes, dropped.trips, dropped.stop_times, dropped.stops, t.catalog,
+        force_night=F.col("feed_id").isin(dropped.workbook_feeds),
+    )
+    air = fl.flight_list_trips(dropped.flight_list, fl.airport_reference(t.airports))
+    kept = tm.measure_trips(tm.union_sources(rail, air, fl.flight_legs_trips(dropped.flight_legs)))
+    used = files.write_snapshot(kept, f"{out}/snapshots", snapshot_id)
+    return spark.read.parquet(f"{out}/snapshots/{used}")
+
+
 def stage_rail_segments(t: Tables, staging: str, feeds: DataFrame | None = None) -> DataFrame:
     """Stage the segments of accepted feeds that are new or changed; ``feeds`` limits this call.
 

@@ -8,7 +8,7 @@ once per stop call.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ferrolink.functions.text import country_or_default, parse_int, parse_number, upper_trim
@@ -231,33 +231,33 @@ def canonical_trips(
     stops: DataFrame,
     catalog: DataFrame,
     accepted: DataFrame | None = None,
-    force_night: bool = False,
+    force_night: bool | Column = False,
 ) -> DataFrame:
     """Origin-destination trips of every accepted feed.
 
-    ``force_night`` marks every train as a night train, as workbook feeds are.
+    Where ``force_night`` holds (a condition on ``feed_id``, or for all feeds) every
+    train is a night train, as those of workbook feeds are.
     """
     if accepted is None:
         accepted = core_feeds(routes, trips, stop_times, stops)
     accepted = feed_list(accepted)
-    base_trips = unique_trips(trips.join(accepted, "feed_id", "left_semi"))
-    ends = trip_endpoints(stop_times.join(accepted, "feed_id", "left_semi")).select(
+    modes = route_modes(routes, keep_measures=True)
+    base_trips = unique_trips(trips.join(accepted, "feed_id", "left_semi")).join(modes, ["feed_id", "route_id"])
+    # Calls of buses, trams and the like go before calls are aggregated.
+    ends = trip_endpoints(stop_times.join(base_trips, ["feed_id", "trip_id"], "left_semi")).select(
         "feed_id", "trip_id", "departure_stop_id", "arrival_stop_id"
     )
-    modes = route_modes(routes, keep_measures=True)
     resolved = resolve_parent_stops(stops)
     countries = bounded_broadcast(feed_countries(catalog))
 
     joined = (
         ends.join(base_trips, ["feed_id", "trip_id"])
-        .join(modes, ["feed_id", "route_id"])
         .join(endpoint_stops(resolved, "departure"), ["feed_id", "departure_stop_id"], "left")
         .join(endpoint_stops(resolved, "arrival"), ["feed_id", "arrival_stop_id"], "left")
         .join(countries, "feed_id", "left")
     )
     night = F.col("night_hint") | F.coalesce(has_night_word("trip_short_name"), F.lit(False))
-    if force_night:
-        night = night | (F.col("transport_type") == TRAIN)
+    night = night | (F.lit(force_night) & (F.col("transport_type") == TRAIN))
     fc = F.col("feed_country")
     return joined.select(
         "feed_id",

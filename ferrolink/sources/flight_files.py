@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-import csv
 import logging
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ferrolink.sources.csv_files import first_line, read_with_header
+
 log = logging.getLogger(__name__)
 
 # Names each leg column may have in a file; the first that a file has counts.
@@ -45,8 +46,7 @@ def read_flight_files(spark: SparkSession, paths: list[str]) -> tuple[DataFrame,
     by_header: dict[tuple[str, ...], list[str]] = {}
     rejected = {}
     for path in paths:
-        first = spark.read.text(path).first()
-        header = next(csv.reader([first["value"]]), []) if first else []
+        header = first_line(spark, path)
         missing = [c for c in COORDINATES if c not in match_columns(header)]
         if missing:
             rejected[path] = missing
@@ -54,11 +54,5 @@ def read_flight_files(spark: SparkSession, paths: list[str]) -> tuple[DataFrame,
         else:
             by_header.setdefault(tuple(header), []).append(path)
     empty = spark.createDataFrame([], ", ".join(f"{c} string" for c in ("file", *COLUMN_NAMES)))
-    frames = [empty]
-    for header, files in by_header.items():
-        schema = ", ".join(f"c{i} string" for i in range(len(header)))
-        rows = spark.read.schema(schema).csv(files, header=True, enforceSchema=True, multiLine=True, escape='"')
-        places = match_columns(list(header))
-        columns = [(F.col(f"c{places[c]}") if c in places else F.lit(None).cast("string")).alias(c) for c in COLUMN_NAMES]
-        frames.append(rows.select(F.col("_metadata.file_path").alias("file"), *columns))
-    return reduce(DataFrame.unionByName, frames), rejected
+    frames = [read_with_header(spark, files, len(header), match_columns(list(header)), COLUMN_NAMES) for header, files in by_header.items()]
+    return reduce(DataFrame.unionByName, frames, empty), rejected
