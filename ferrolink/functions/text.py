@@ -58,10 +58,6 @@ def contains_any(text: Column, words) -> Column:
     return cond
 
 
-def like_pattern(value: str) -> Column:
-    """Case-insensitive ``%value%`` pattern; the user's ``%`` and ``_`` stay wildcards."""
-    return F.lit(f"%{value}%")
-
-
 def ilike_contains(c: Column | str, value: str) -> Column:
-    return col_of(c).ilike(like_pattern(value))
+    """Whether the text holds ``value``, case ignored; ``%`` and ``_`` in it are wildcards."""
+    return col_of(c).ilike(f"%{value}%")

@@ -84,8 +84,7 @@ def feed_selection(spark: SparkSession, tables_dir: str, out_root: str | None =
 
 def feed_yield(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
-    rail, air, legs = transport_jobs.extracted_trips(t)
-    extracted = tm.union_sources(rail, air, legs)
+    extracted = materialize(tm.union_sources(*transport_jobs.extracted_trips(t)), "extracted_trips")
     kept = tm.measure_trips(extracted)
     return quality.feed_yield(extracted, kept, gtfs.feed_countries(t.catalog))
 
@@ -105,8 +104,9 @@ def stop_country_check(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def feed_quality_scorecard(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
-    rail, air, legs = transport_jobs.extracted_trips(t)
-    kept = tm.measure_trips(tm.union_sources(rail, air, legs))
+    # Flights have no feed: the timetable trips are all that is counted.
+    rail = materialize(tm.union_sources(transport_jobs.rail_trips(t), None, None), "extracted_trips")
+    kept = tm.measure_trips(rail)
     return quality.feed_quality_scorecard(
         t.trips,
         t.stop_times,

@@ -79,12 +79,14 @@ def flight_legs_trips(spark: SparkSession, tables_dir: str, default_country: str
     return fl.flight_legs_trips(Tables(spark, tables_dir).flight_legs, default_country)
 
 
+def rail_trips(t: Tables) -> DataFrame:
+    return gtfs.canonical_trips(t.routes, t.trips, t.stop_times, t.stops, t.catalog)
+
+
 def extracted_trips(t: Tables) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Canonical trips of the three sources, before filtering."""
-    rail = gtfs.canonical_trips(t.routes, t.trips, t.stop_times, t.stops, t.catalog)
     air = fl.flight_list_trips(t.flight_list, fl.airport_reference(t.airports))
-    legs = fl.flight_legs_trips(t.flight_legs, None)
-    return rail, air, legs
+    return rail_trips(t), air, fl.flight_legs_trips(t.flight_legs)
 
 
 def filtered_trips_of(t: Tables) -> DataFrame:
