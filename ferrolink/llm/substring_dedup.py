@@ -1,96 +1,151 @@
-"""Removal of passages that an earlier document already has.
+"""Removal of lines and passages that an earlier document already has.
 
-Each line is cut into units at sentence and clause ends, so that a passage pasted
-into the middle of a line still shares all units but its first. Units are
-normalised and hashed; over the whole corpus the earliest document with a digest
-keeps it. A run of units that others had first is removed if it has enough words,
-which leaves chance repeats of short phrases alone.
+Two kinds of pieces are hashed, and over the whole corpus the earliest document
+with a digest keeps the piece:
+
+- whole lines, which go whatever their length;
+- clauses, which go in runs with enough words, so chance repeats of phrases stay.
 
 Only one row per document and digest is shuffled, never the texts of a group.
 """
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from xxhash import xxh3_64_intdigest
 
 from ferrolink.session import materialize
 
-#: A unit ends after a line break or after closing punctuation that white space follows.
-UNIT = re.compile(r"[^\n]*?(?:[.!?,;:|]+(?=\s)[^\S\n]*|\n|$)")
-#: Shorter units have no digest of their own: they go with the units around them.
+#: A clause ends with a line or with a word that ends in one of these.
+CLAUSE_ENDS = np.array([ord(c) for c in ".!?,;:|"], dtype=np.uint32)
+#: Shorter clauses have no digest of their own: they go with the clauses around them.
 MIN_UNIT_WORDS = 3
-#: Repeated runs of fewer words stay.
+#: Repeated runs of fewer words stay, unless they are whole lines.
 MIN_RUN_WORDS = 25
 
+SPACES = np.array([chr(c).isspace() for c in range(0x3002)])
+POWERS = np.cumprod(np.full(1 << 16, 0x9E3779B97F4A7C15, dtype=np.uint64))
+NO_DIGESTS = np.array([], dtype=np.int64)
 
-def units(text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """End offset, number of words and digest of each unit of a text.
 
-    Units lie next to each other and cover the text. Case and white space do not
-    count. The digest is zero where a unit is too short to have one.
-    """
-    ends, sizes, digests, end = [], [], [], 0
-    for m in UNIT.finditer(text):
-        if m.end() == end:
-            continue
-        end = m.end()
-        tokens = m.group().lower().split()
-        ends.append(end)
-        sizes.append(len(tokens))
-        digests.append(xxh3_64_intdigest(" ".join(tokens).encode("utf-8", "replace")) if len(tokens) >= MIN_UNIT_WORDS else 0)
-    return np.array(ends, dtype=np.int64), np.array(sizes, dtype=np.int64), np.array(digests, dtype=np.uint64).view(np.int64)
+def _mixed(x: np.ndarray) -> np.ndarray:
+    x = (x ^ (x >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
+    return x ^ (x >> np.uint64(32))
+
+
+def _hashes(values: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """A hash of each stretch of values; zeros at a stretch's end do not count."""
+    places = np.arange(values.size) - np.repeat(starts, np.diff(starts, append=values.size))
+    return _mixed(np.add.reduceat(values * POWERS[places % POWERS.size], starts))
+
+
+@dataclass(frozen=True)
+class Pieces:
+    """Words of a text and the pieces they form; places of pieces count in words."""
+
+    starts: np.ndarray
+    ends: np.ndarray
+    breaks: np.ndarray
+    lines: np.ndarray
+    clauses: np.ndarray
+    line_digests: np.ndarray
+    clause_digests: np.ndarray
+
+    def digests(self) -> np.ndarray:
+        found = np.unique(np.concatenate([self.line_digests, self.clause_digests]))
+        return found[found != 0]
+
+
+def pieces(text: str) -> Pieces | None:
+    """The pieces of a text, None if it has no words. Case and white space do not count."""
+    # The capital dotted I is the one letter that gets longer in lower case.
+    codes = np.frombuffer(text.replace("İ", "i").lower().encode("utf-32-le", "surrogatepass"), dtype=np.uint32)
+    letters = ~SPACES[np.minimum(codes, SPACES.size - 1)]
+    edges = np.flatnonzero(np.diff(letters, prepend=False, append=False))
+    starts, ends = edges[::2], edges[1::2]
+    if not starts.size:
+        return None
+    values = np.where(letters, _mixed(codes.astype(np.uint64) + np.uint64(1)), np.uint64(0))[starts[0] :]
+    words = _hashes(values, starts - starts[0])
+    breaks = np.flatnonzero(codes == ord("\n"))
+    new_line = np.diff(np.searchsorted(breaks, starts), prepend=-1) > 0
+    new_clause = new_line | np.append(True, np.isin(codes[ends[:-1] - 1], CLAUSE_ENDS))
+    lines, clauses = np.flatnonzero(new_line), np.flatnonzero(new_clause)
+    long_enough = np.diff(clauses, append=words.size) >= MIN_UNIT_WORDS
+    kinds = (_hashes(words, lines) + np.uint64(1), np.where(long_enough, _hashes(words, clauses), np.uint64(0)))
+    return Pieces(starts, ends, breaks, lines, clauses, *(k.view(np.int64) for k in kinds))
+
+
+def _had(digests: np.ndarray, had_before: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """Which pieces an earlier document has, or this one further up."""
+    _, first, which = np.unique(digests, return_index=True, return_inverse=True)
+    return (digests != 0) & (np.isin(digests, had_before) | (places > places[first][which]))
 
 
 def repeated_spans(text: str, had_before: np.ndarray, min_run_words: int = MIN_RUN_WORDS) -> list[tuple[int, int]]:
     """Character spans of ``text`` to remove, in order.
 
-    A unit is repeated if its digest is in ``had_before`` or came up earlier in
-    the text. Units without a digest join a run between repeated units, or between
-    one and the text's start or end.
+    A piece is repeated if its digest is in ``had_before`` or came up earlier in
+    the text. Clauses without a digest join a run only between repeated words; as
+    lines of their own they stand for themselves.
     """
-    ends, sizes, digests = units(text)
-    if not ends.size:
+    p = pieces(text)
+    if p is None:
+        return []
+    n = p.starts.size
+    line_sizes, clause_sizes = np.diff(p.lines, append=n), np.diff(p.clauses, append=n)
+    whole_lines = np.repeat(_had(p.line_digests, had_before, p.lines), line_sizes)
+    repeated = whole_lines | np.repeat(_had(p.clause_digests, had_before, p.clauses), clause_sizes)
+    if not repeated.any():
         return []
-    repeated = np.isin(digests, had_before)
-    order = np.argsort(digests, kind="stable")
-    again = np.append(False, digests[order][1:] == digests[order][:-1])
-    repeated[order[again]] = True
-    known = np.flatnonzero(digests != 0)
-    spans, starts = [], np.append(0, ends[:-1])
-    begin = last = None
-    for i in [*known.tolist(), None]:
-        if i is not None and repeated[i]:
-            begin = i if begin is None else begin
-            last = i
-        elif begin is not None:
-            if sizes[begin : last + 1].sum() >= min_run_words:
-                start = 0 if begin == known[0] else starts[begin]
-                spans.append((int(start), int(ends[-1] if last == known[-1] else ends[last])))
-            begin = None
-    return spans
+    is_line = np.isin(p.clauses, p.lines) & np.isin(p.clauses + clause_sizes, np.append(p.lines, n))
+    decided = np.flatnonzero(repeated | np.repeat((p.clause_digests != 0) | is_line, clause_sizes))
+    after = np.searchsorted(decided, np.arange(n))
+    before = np.searchsorted(decided, np.arange(n), side="right") - 1
+    known = np.concatenate([[False], repeated[decided], [False]])
+    joined = known[before + 1] & known[after + 1]
+    edges = np.flatnonzero(np.diff(joined, prepend=False, append=False))
+    gone = whole_lines.copy()
+    for a, b in zip(edges[::2], edges[1::2], strict=True):
+        if b - a >= min_run_words:
+            gone[a:b] = True
+    edges = np.flatnonzero(np.diff(gone, prepend=False, append=False)).tolist()
+    return [(_begin(p, a), _end(p, b, len(text))) for a, b in zip(edges[::2], edges[1::2], strict=True)]
+
+
+def _begin(p: Pieces, word: int) -> int:
+    """Where a cut before a word starts: with the word, or with its line if it is the first there."""
+    if word == 0:
+        return 0
+    last = np.searchsorted(p.breaks, p.starts[word]) - 1
+    return int(p.breaks[last] + 1 if last >= 0 and p.breaks[last] >= p.ends[word - 1] else p.starts[word])
+
+
+def _end(p: Pieces, word: int, length: int) -> int:
+    """Where a cut up to a word ends: before the word, or after the line break that comes first."""
+    if word == p.starts.size:
+        return length
+    first = np.searchsorted(p.breaks, p.ends[word - 1])
+    return int(p.breaks[first] + 1 if first < p.breaks.size and p.breaks[first] < p.starts[word] else p.starts[word])
 
 
 def _digests(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         for i in range(0, len(batch), 100):
             part = batch.iloc[i : i + 100]
-            found = [np.unique(units(t)[2]) for t in part["text"]]
-            digests = np.concatenate(found)
-            ids = np.repeat(part["id"].to_numpy(), [f.size for f in found])
-            yield pd.DataFrame({"id": ids, "digest": digests})[digests != 0]
+            found = [NO_DIGESTS if p is None else p.digests() for p in map(pieces, part["text"])]
+            yield pd.DataFrame({"id": np.repeat(part["id"].to_numpy(), [f.size for f in found]), "digest": np.concatenate(found)})
 
 
 def remove_repeated_passages(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_run_words: int = MIN_RUN_WORDS
 ) -> DataFrame:
-    """``docs`` with repeated passages cut out of ``text_col``.
+    """``docs`` with repeated lines and passages cut out of ``text_col``.
 
     Adds ``removed``: the start and end offsets, in characters of the original
     text, of what was cut, in order; an input column of that name is replaced.
@@ -117,7 +172,7 @@ def remove_repeated_passages(
     def cut(texts: pd.Series, had: pd.Series) -> pd.DataFrame:
         left, removed = [], []
         for text, digests in zip(texts, had, strict=True):
-            spans = repeated_spans(text or "", np.array([] if digests is None else digests, dtype=np.int64), min_run_words)
+            spans = repeated_spans(text or "", NO_DIGESTS if digests is None else np.asarray(digests, dtype=np.int64), min_run_words)
             if spans:
                 edges = [0, *(x for s in spans for x in s), len(text)]
                 text = "".join(text[a:b] for a, b in zip(edges[::2], edges[1::2], strict=True))

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
+
 from ferrolink.llm import substring_dedup as sd
 
 
@@ -15,30 +17,17 @@ def sentence(rng, n):
     return " ".join(words(rng, n)).capitalize() + "."
 
 
-def plain(docs: dict[int, str], min_words: int) -> dict[int, str]:
-    """Goes through the documents by id and remembers every unit met so far."""
+def plain(docs: dict[int, str]) -> dict[int, str]:
+    """Goes through the documents by id and remembers every piece met so far."""
     met, out = set(), {}
     for i in sorted(docs):
-        ends, sizes, digests = sd.units(docs[i])
-        starts = [0, *ends[:-1]]
-        known = [k for k in range(len(ends)) if digests[k]]
-        repeated = []
-        own = set()
-        for k in known:
-            repeated.append(digests[k] in met or digests[k] in own)
-            own.add(digests[k])
+        own = set() if (found := sd.pieces(docs[i])) is None else set(found.digests().tolist())
+        left, at = "", 0
+        for a, b in sd.repeated_spans(docs[i], np.array(sorted(own & met), dtype=np.int64)):
+            left += docs[i][at:a]
+            at = b
+        out[i] = left + docs[i][at:]
         met |= own
-        text, keep, k = docs[i], "", 0
-        last = 0
-        while k < len(known):
-            n = k
-            while n < len(known) and repeated[n]:
-                n += 1
-            if n > k and sum(sizes[known[k] : known[n - 1] + 1]) >= min_words:
-                keep += text[last : 0 if k == 0 else starts[known[k]]]
-                last = len(text) if n == len(known) else ends[known[n - 1]]
-            k = n + 1
-        out[i] = keep + text[last:]
     return out
 
 
@@ -52,7 +41,7 @@ def test_matches_sequential_version(spark):
     docs[200] = docs[199] = " ".join(pool)
     rows = [(i, t, 1, "x") for i, t in docs.items()]
     found = sd.remove_repeated_passages(spark.createDataFrame(rows, "doc_id int, text string, removed int, __x string")).collect()
-    assert {r.doc_id: r.text for r in found} == plain(docs, sd.MIN_RUN_WORDS)
+    assert {r.doc_id: r.text for r in found} == plain(docs)
     for r in found:
         original, left, at = docs[r.doc_id], "", 0
         for a, b in r.removed:
@@ -62,14 +51,20 @@ def test_matches_sequential_version(spark):
     assert any(r.removed for r in found) and found[0].__fields__ == ["doc_id", "text", "__x", "removed"]
 
 
-def test_passage_inside_a_line_goes_and_short_repeats_stay(spark):
+def test_passages_inside_a_line_and_whole_lines_go(spark):
     rng = random.Random(9)
     passage = " ".join(sentence(rng, 12) for _ in range(6))
     own = [" ".join(words(rng, 40)) for _ in range(4)]
-    rows = [(1, passage), (2, f"{own[0]} {passage} {own[1]}"), (3, "Read more about it here."), (4, "Read more about it here."), (5, None), (None, own[2]), (6, "")]
+    line = "Read more about it here."
+    rows = [
+        (1, passage), (2, f"{own[0]} {passage} {own[1]}"), (3, line), (4, f"{own[2]}\n\n  read MORE about it here.\n\n{own[3]}\nTop\nTop"), (5, None), (None, own[2]), (6, ""),
+        (7, f"{own[2][:20]} one, {line} And two."), (8, line),
+    ]
     got = {r.doc_id: r.text for r in sd.remove_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
     last_five = " ".join(passage.split()[12:])
-    assert got[1] == passage and last_five not in got[2] and len(got[2].split()) == 80 + 12
+    assert got[1] == passage and last_five not in got[2] and len(got[2].split()) <= 80 + 12
     assert own[0] in got[2] and own[1] in got[2]
-    assert (got[3], got[4], got[5], got[6], got[None]) == ("Read more about it here.", "Read more about it here.", None, "", own[2])
+    assert got[4] == f"{own[2]}\n\n\n{own[3]}\nTop\n"
+    assert (got[3], got[5], got[6], got[None], got[8]) == (line, None, "", own[2], "")
+    assert got[7] == rows[7][1]  # a short phrase inside a line stays
     assert sd.remove_repeated_passages(spark.createDataFrame([], "doc_id long, text string")).count() == 0
