@@ -1,17 +1,20 @@
 """Removal of lines and passages that an earlier document already has.
 
-Two kinds of pieces are hashed, and over the whole corpus the earliest document
+Three kinds of pieces are hashed, and over the whole corpus the earliest document
 with a digest keeps the piece:
 
 - whole lines, which go whatever their length;
-- clauses, which go in runs with enough words, so chance repeats of phrases stay.
+- clauses, which go in runs with enough words, so chance repeats of phrases stay;
+- samples of ``MIN_RUN_WORDS`` words. Where they start depends on the words alone,
+  so a long passage has the same samples wherever it is pasted and however it is
+  punctuated.
 
 Only one row per document and digest is shuffled, never the texts of a group.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -27,6 +30,9 @@ CLAUSE_ENDS = np.array([ord(c) for c in ".!?,;:|"], dtype=np.uint32)
 MIN_UNIT_WORDS = 3
 #: Repeated runs of fewer words stay, unless they are whole lines.
 MIN_RUN_WORDS = 25
+#: Of so many neighbouring places one starts a sample at least: passages of
+#: SAMPLE_WINDOW + MIN_RUN_WORDS - 1 words are always found.
+SAMPLE_WINDOW = 25
 
 SPACES = np.array([chr(c).isspace() for c in range(0x3002)])
 POWERS = np.cumprod(np.full(1 << 16, 0x9E3779B97F4A7C15, dtype=np.uint64))
@@ -44,6 +50,27 @@ def _hashes(values: np.ndarray, starts: np.ndarray) -> np.ndarray:
     return _mixed(np.add.reduceat(values * POWERS[places % POWERS.size], starts))
 
 
+def _sliding(pick: Callable, x: np.ndarray, width: int) -> np.ndarray:
+    """``pick`` (minimum or maximum) of every ``width`` neighbours."""
+    done = 1
+    while done < width:
+        step = min(done, width - done)
+        x = pick(x[:-step], x[step:])
+        done += step
+    return x
+
+
+def sample_starts(words: np.ndarray) -> np.ndarray:
+    """Words at which samples start: those whose pair has the least hash of some window."""
+    places = words.size - MIN_RUN_WORDS + 1
+    if places < 1:
+        return np.array([], dtype=np.int64)
+    pairs = _mixed(words[:places] + words[1 : places + 1] * POWERS[1])
+    width = min(SAMPLE_WINDOW, places)
+    least = np.pad(_sliding(np.minimum, pairs, width), width - 1)
+    return np.flatnonzero(_sliding(np.maximum, least, width) == pairs)
+
+
 @dataclass(frozen=True)
 class Pieces:
     """Words of a text and the pieces they form; places of pieces count in words."""
@@ -53,11 +80,13 @@ class Pieces:
     breaks: np.ndarray
     lines: np.ndarray
     clauses: np.ndarray
+    samples: np.ndarray
     line_digests: np.ndarray
     clause_digests: np.ndarray
+    sample_digests: np.ndarray
 
     def digests(self) -> np.ndarray:
-        found = np.unique(np.concatenate([self.line_digests, self.clause_digests]))
+        found = np.unique(np.concatenate([self.line_digests, self.clause_digests, self.sample_digests]))
         return found[found != 0]
 
 
@@ -75,16 +104,19 @@ def pieces(text: str) -> Pieces | None:
     breaks = np.flatnonzero(codes == ord("\n"))
     new_line = np.diff(np.searchsorted(breaks, starts), prepend=-1) > 0
     new_clause = new_line | np.append(True, np.isin(codes[ends[:-1] - 1], CLAUSE_ENDS))
-    lines, clauses = np.flatnonzero(new_line), np.flatnonzero(new_clause)
+    lines, clauses, samples = np.flatnonzero(new_line), np.flatnonzero(new_clause), sample_starts(words)
     long_enough = np.diff(clauses, append=words.size) >= MIN_UNIT_WORDS
-    kinds = (_hashes(words, lines) + np.uint64(1), np.where(long_enough, _hashes(words, clauses), np.uint64(0)))
-    return Pieces(starts, ends, breaks, lines, clauses, *(k.view(np.int64) for k in kinds))
+    sums = np.zeros(samples.size, dtype=np.uint64)
+    for i in range(MIN_RUN_WORDS):
+        sums += words[samples + i] * POWERS[i]
+    kinds = (_hashes(words, lines) + np.uint64(1), np.where(long_enough, _hashes(words, clauses), np.uint64(0)), _mixed(sums) + np.uint64(2))
+    return Pieces(starts, ends, breaks, lines, clauses, samples, *(k.view(np.int64) for k in kinds))
 
 
-def _had(digests: np.ndarray, had_before: np.ndarray, places: np.ndarray) -> np.ndarray:
-    """Which pieces an earlier document has, or this one further up."""
+def _had(digests: np.ndarray, had_before: np.ndarray, places: np.ndarray, apart: int = 1) -> np.ndarray:
+    """Which pieces an earlier document has, or this one at least ``apart`` words before."""
     _, first, which = np.unique(digests, return_index=True, return_inverse=True)
-    return (digests != 0) & (np.isin(digests, had_before) | (places > places[first][which]))
+    return (digests != 0) & (np.isin(digests, had_before) | (places >= places[first][which] + apart))
 
 
 def repeated_spans(text: str, had_before: np.ndarray, min_run_words: int = MIN_RUN_WORDS) -> list[tuple[int, int]]:
@@ -100,7 +132,12 @@ def repeated_spans(text: str, had_before: np.ndarray, min_run_words: int = MIN_R
     n = p.starts.size
     line_sizes, clause_sizes = np.diff(p.lines, append=n), np.diff(p.clauses, append=n)
     whole_lines = np.repeat(_had(p.line_digests, had_before, p.lines), line_sizes)
-    repeated = whole_lines | np.repeat(_had(p.clause_digests, had_before, p.clauses), clause_sizes)
+    sampled = np.zeros(n + 1, dtype=np.int64)
+    if p.samples.size:
+        again = p.samples[_had(p.sample_digests, had_before, p.samples, MIN_RUN_WORDS)]
+        np.add.at(sampled, again, 1)
+        np.add.at(sampled, again + MIN_RUN_WORDS, -1)
+    repeated = whole_lines | np.repeat(_had(p.clause_digests, had_before, p.clauses), clause_sizes) | (sampled.cumsum()[:-1] > 0)
     if not repeated.any():
         return []
     is_line = np.isin(p.clauses, p.lines) & np.isin(p.clauses + clause_sizes, np.append(p.lines, n))

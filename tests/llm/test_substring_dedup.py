@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 
 import numpy as np
+import pytest
 
 from ferrolink.llm import substring_dedup as sd
 
@@ -68,3 +69,16 @@ def test_passages_inside_a_line_and_whole_lines_go(spark):
     assert (got[3], got[5], got[6], got[None], got[8]) == (line, None, "", own[2], "")
     assert got[7] == rows[7][1]  # a short phrase inside a line stays
     assert sd.remove_repeated_passages(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+@pytest.mark.parametrize("mark", ["", ",", "."])
+def test_long_passages_go_however_they_are_punctuated(mark):
+    rng = random.Random(4)
+    for _ in range(200):
+        passage = [w + mark * (rng.random() < 0.6) for w in words(rng, sd.SAMPLE_WINDOW + sd.MIN_RUN_WORDS - 1)]
+        before, after = ([f"own{rng.random()}" for _ in range(rng.randrange(60))] for _ in range(2))
+        first = " ".join([*words(rng, rng.randrange(60)), *passage, *words(rng, rng.randrange(60))])
+        second = " ".join([*before, *passage, *after])
+        spans = sd.repeated_spans(second, sd.pieces(first).digests())
+        cut = " ".join(second[a:b] for a, b in spans).split()
+        assert len(cut) >= sd.MIN_RUN_WORDS and set(cut) <= set(passage)
