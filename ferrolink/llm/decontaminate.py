@@ -1,13 +1,13 @@
 """Benchmark passages inside training texts, edited copies included.
 
-Short word n-grams of the test items are looked up in every text. Formulas that
-many texts use would start too many comparisons, so the corpus is counted first
-and only the rarer n-grams of each item serve as seeds. Where a seed matches,
-Smith-Waterman alignment of the item with the words around scores the copy, which
-allows for changed, added and missing words.
+Short word n-grams of the test items are looked up in every text. Where one
+matches, Smith-Waterman alignment of the item with the words around scores the
+copy, which allows for changed, added and missing words. Formulas that many texts
+use start few alignments: places where too few of the item's words stand near for
+the least similarity are passed over, which loses no copy.
 
 Texts are never shuffled. Test items are taken in blocks of bounded size, which go
-to all tasks; each block passes over the corpus once more.
+to all tasks.
 """
 
 from __future__ import annotations
@@ -26,8 +26,6 @@ from pyspark.sql import functions as F
 BREAKS = bytes(b for b in range(128) if not chr(b).isalnum())
 AS_SPACES = bytes.maketrans(BREAKS, b" " * len(BREAKS))
 SEED_WORDS = 4
-#: A seed is left out if this many times as many texts have it as the item's typical seed.
-COMMON_FACTOR = 10
 #: Share of the best possible alignment score from which a text counts as holding the item.
 MIN_SIMILARITY = 0.6
 MATCH, MISMATCH, GAP = 2, -1, -1
@@ -46,6 +44,7 @@ class Items:
 
     ids: list[str]
     words: list[np.ndarray]
+    sizes: np.ndarray
     numbers: dict[bytes, int]
     keys: np.ndarray
     item: np.ndarray
@@ -68,7 +67,7 @@ def item_block(rows: list[tuple[str, str]]) -> Items:
     place = np.concatenate([np.arange(k.size) for k in keys])
     flat = np.concatenate(keys)
     order = np.argsort(flat, kind="stable")
-    return Items([i for i, _ in rows], words, numbers, flat[order], item[order], place[order])
+    return Items([i for i, _ in rows], words, np.array([w.size for w in words], dtype=np.int64), numbers, flat[order], item[order], place[order])
 
 
 def seed_hits(text: str | None, items: Items) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -114,51 +113,34 @@ def align(item: np.ndarray, text: np.ndarray) -> tuple[float, int, int]:
     return best[0] / (MATCH * item.size), best[1], best[2]
 
 
-def leaks_in(text: str | None, items: Items, rare: np.ndarray, min_similarity: float) -> list[dict]:
+def leaks_in(text: str | None, items: Items, min_similarity: float) -> list[dict]:
     """Items that a text holds, each at its best place."""
     numbers, places, seeds = seed_hits(text, items)
-    places, seeds = places[rare[seeds]], seeds[rare[seeds]]
+    which = items.item[seeds]
+    starts = places - items.place[seeds]
+    sizes = items.sizes[which]
+    # Half an item's length of room on either side lets words come and go.
+    lows, highs = np.maximum(0, starts - sizes // 2), np.minimum(numbers.size, starts + sizes + sizes // 2 + 1)
+    # An alignment scores no more than its equal words, so that many must be near.
+    known = np.append(0, np.cumsum(numbers != 0))
+    enough = known[highs] - known[lows] >= min_similarity * sizes
     best: dict[int, tuple[float, int, int]] = {}
     tried: dict[int, int] = {}
-    for place, seed in zip(places.tolist(), seeds.tolist(), strict=True):
-        i = int(items.item[seed])
+    for i, start, low, high in zip(*(x[enough].tolist() for x in (which, starts, lows, highs)), strict=True):
         size = items.words[i].size
-        start = place - int(items.place[seed])
         # The seeds of one copy point to nearly the same start.
         if i in tried and abs(start - tried[i]) <= size // 4:
             continue
         tried[i] = start
-        # Half an item's length of room on either side lets words come and go.
-        low = max(0, start - size // 2)
-        similarity, a, b = align(items.words[i], numbers[low : start + size + size // 2 + 1])
+        near = numbers[low:high]
+        if np.isin(items.words[i], near).sum() < min_similarity * size:
+            continue
+        similarity, a, b = align(items.words[i], near)
         if similarity >= min_similarity and similarity > best.get(i, (0,))[0]:
             best[i] = (similarity, low + a, low + b)
     return [{"item_id": items.ids[i], "similarity": s, "start_word": a, "end_word": b} for i, (s, a, b) in sorted(best.items())]
 
 
-def rare_seeds(texts: DataFrame, items: Items) -> np.ndarray:
-    """Which seeds to use, from the number of texts that have each.
-
-    An item's typical seed is the median of those that any text has. A leaked item
-    raises all of its seeds alike, so they stay however often it was copied.
-    """
-
-    def met(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            seeds = [np.unique(seed_hits(t, items)[2]) for t in batch["text"]]
-            found, counts = np.unique(np.concatenate(seeds), return_counts=True)
-            yield pd.DataFrame({"seed": found.astype(np.int64), "n": counts.astype(np.int64)})
-
-    # One row per seed of the block at most.
-    rows = texts.mapInPandas(met, "seed long, n long").groupBy("seed").agg(F.sum("n").alias("n")).collect()
-    counts = np.zeros(items.keys.size)
-    for r in rows:
-        counts[r["seed"]] = r["n"]
-    met_by = pd.DataFrame({"item": items.item, "n": counts})
-    typical = met_by[met_by["n"] > 0].groupby("item")["n"].median()
-    return (counts > 0) & (counts <= COMMON_FACTOR * met_by["item"].map(typical).fillna(0).to_numpy())
-
-
 def _blocks(benchmark: DataFrame, id_col: str, text_col: str) -> Iterator[Items]:
     rows = benchmark.select(F.col(id_col).cast("string"), F.col(text_col)).dropna().distinct().toLocalIterator()
     while block := [tuple(r) for r in islice(rows, BLOCK_ITEMS)]:
@@ -184,11 +166,9 @@ def find_leaks(
     """
 
     def leaks(items: Items) -> Column:
-        rare = rare_seeds(docs.select(F.col(text_col).alias("text")), items)
-
         @F.pandas_udf(LEAKS)
         def found(texts: pd.Series) -> pd.Series:
-            return pd.Series([leaks_in(t, items, rare, min_similarity) for t in texts], dtype=object)
+            return pd.Series([leaks_in(t, items, min_similarity) for t in texts], dtype=object)
 
         return found(F.col(text_col))
 

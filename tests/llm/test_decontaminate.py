@@ -63,3 +63,12 @@ def test_copies_are_found_and_clean_texts_left_alone(spark):
     assert all(r.similarity == 1 for r in leaks if r.doc_id in (1, None, 102))
     assert dc.find_leaks(docs, benchmark.limit(0)).filter("size(leaks) = 0").count() == len(rows)
     assert dc.find_leaks(docs.limit(0), benchmark).count() == 0
+
+
+def test_many_equal_edits_do_not_hide_each_other(spark):
+    item = [f"w{i}" for i in range(40)]
+    edited = [f"x{i}" if i % 6 == 5 else w for i, w in enumerate(item)]
+    rows = [(i, " ".join(edited)) for i in range(20)] + [(20, " ".join(item))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = dc.find_leaks(docs, spark.createDataFrame([("a", " ".join(item))], "item_id string, text string"))
+    assert found.filter("size(leaks) = 1").count() == 21
