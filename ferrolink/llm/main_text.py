@@ -11,6 +11,7 @@ decided block.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from html.parser import HTMLParser
 
 import pandas as pd
@@ -32,6 +33,11 @@ BLOCKS = {
     "li", "main", "ol", "p", "pre", "section", "summary", "table", "tbody", "tfoot", "thead", "tr", "ul",
 }
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
+#: Open elements that end where one of these starts, and the element beyond which none ends.
+ENDED_BY = {
+    "option": ({"option"}, "select"), "optgroup": ({"option", "optgroup"}, "select"), "dt": ({"dt", "dd"}, "dl"), "dd": ({"dt", "dd"}, "dl"),
+    "td": ({"td", "th"}, "table"), "th": ({"td", "th"}, "table"), "tr": ({"td", "th", "tr"}, "table"),
+}
 HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 #: Frequent function words of English, German, Spanish and French.
 STOP_WORDS = frozenset(
@@ -52,6 +58,7 @@ class _Blocks(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.found: list[tuple[str, int, bool, bool]] = []
         self.open: list[tuple[str, bool]] = []
+        self.counts: Counter[str] = Counter()
         self.outside = self.links = self.articles = 0
         self.parts: list[str] = []
         self.link_chars = 0
@@ -83,14 +90,30 @@ class _Blocks(HTMLParser):
             return
         if tag in ("p", "li", "a") and self.open and self.open[-1][0] == tag:
             self.close_last()  # these end where the next one starts
+        if tag in ENDED_BY:
+            self.end_before(*ENDED_BY[tag])
         beside = self.beside(tag, attrs)
         self.open.append((tag, beside))
+        self.counts[tag] += 1
         self.outside += beside
         self.links += tag == "a"
         self.articles += tag in ("article", "main")
 
+    def end_before(self, ended: set[str], scope: str) -> None:
+        if not any(self.counts[tag] for tag in ended):
+            return
+        last = None
+        for i in range(len(self.open) - 1, -1, -1):
+            if self.open[i][0] == scope:
+                break
+            if self.open[i][0] in ended:
+                last = i
+        while last is not None and len(self.open) > last:
+            self.close_last()
+
     def close_last(self) -> None:
         tag, beside = self.open.pop()
+        self.counts[tag] -= 1
         self.outside -= beside
         self.links -= tag == "a"
         self.articles -= tag in ("article", "main")
@@ -98,7 +121,7 @@ class _Blocks(HTMLParser):
     def handle_endtag(self, tag: str) -> None:
         if tag in BLOCKS:
             self.end_block()
-        if any(name == tag for name, _ in self.open[-200:]):
+        if self.counts[tag]:
             while self.open[-1][0] != tag:
                 self.close_last()
             self.close_last()

@@ -41,3 +41,16 @@ def test_every_row_gives_a_row(spark):
     got = [tuple(r) for r in extract_pages(pages).collect()]
     assert got == [(1, "u", "Été", 3), (1, "u", "Été", 3), (None, None, "", 0)]
     assert extract_pages(pages.limit(0)).count() == 0
+
+
+@pytest.mark.parametrize(
+    "side",
+    [
+        f"<select>{'<option>Land' * 300}</select>",
+        f"<aside><table>{'<tr><td>a<td>b' * 200}</table></aside>",
+        f"<aside><dl>{'<dt>a<dd>b' * 200}</dl></aside>",
+        f"<aside>{'<span>a' * 300}</aside>",
+    ],
+)
+def test_end_tags_are_heard_after_many_open_elements(side):
+    assert main_text(f"{side}<p>{LONG}</p>") == LONG
