@@ -2,7 +2,7 @@
 
 A page is cut into blocks (paragraphs, headings, list items and so on). Elements
 that never hold an article's text, such as menus and adverts, are left out by
-their tag or name. The first pass then looks at each remaining block: many links
+their tag, or by their name unless they hold most of the page. The first pass then looks at each remaining block: many links
 make it boilerplate, enough length and function words make it text. Short blocks
 say too little by themselves; the second pass gives them the label of the nearest
 decided block.
@@ -49,55 +49,64 @@ STOP_WORDS = frozenset(
 MAX_LINK_SHARE = 0.5
 SHORT_CHARS = 70
 MIN_STOP_SHARE = 0.2
+#: Share of a page's text from which comments are the page itself.
+NEARLY_ALL = 0.9
 
 
 class _Blocks(HTMLParser):
-    """Collects blocks as (text, link characters, heading, inside an article)."""
+    """Collects blocks as (pieces of text, heading).
+
+    A piece is (text, in a link, in an article, side element). Side elements are
+    those with a name from ``SIDE_NAMES``, as (side element around, names); whether
+    they stand beside the article shows only when the whole page is read.
+    """
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.found: list[tuple[str, int, bool, bool]] = []
-        self.open: list[tuple[str, bool]] = []
+        self.found: list[tuple[list[tuple[str, bool, bool, int]], bool]] = []
+        self.open: list[tuple[str, bool, int]] = []
         self.counts: Counter[str] = Counter()
-        self.outside = self.links = self.articles = 0
-        self.parts: list[str] = []
-        self.link_chars = 0
+        self.sides: list[tuple[int, set[str]]] = [(0, set())]
+        self.side = self.outside = 0
+        self.parts: list[tuple[str, bool, bool, int]] = []
         self.heading = False
 
     def end_block(self) -> None:
-        text = " ".join("".join(self.parts).split())
-        if text:
-            self.found.append((text, self.link_chars, self.heading, self.articles > 0))
-        self.parts, self.link_chars, self.heading = [], 0, False
-
-    def beside(self, tag: str, attrs: list[tuple[str, str | None]]) -> bool:
-        """Whether an element stands beside the article."""
-        if tag in LEFT_OUT or tag == "header" and not self.articles:
-            return True
-        values = dict(attrs)
-        if "hidden" in values or values.get("aria-hidden") == "true":
-            return True
-        names = set(re.split(r"[^a-z]+", " ".join(values.get(k) or "" for k in ("class", "id", "role")).lower()))
-        return bool(names & (COMMENT_NAMES if tag in WHOLE else SIDE_NAMES))
+        if self.parts:
+            self.found.append((self.parts, self.heading))
+        self.parts, self.heading = [], False
+
+    def add(self, text: str) -> None:
+        self.parts.append((text, self.counts["a"] > 0, self.in_article(), self.side))
+
+    def in_article(self) -> bool:
+        return self.counts["article"] + self.counts["main"] > 0
+
+    def left_out(self, tag: str, values: dict[str, str | None]) -> bool:
+        """Whether an element never holds a part of the article."""
+        return tag in LEFT_OUT or tag == "header" and not self.in_article() or "hidden" in values or values.get("aria-hidden") == "true"
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in BLOCKS:
             self.end_block()
             self.heading = tag in HEADINGS
         elif tag in ("br", "td", "th"):
-            self.parts.append(" ")
+            self.add(" ")
         if tag in VOID:
             return
         if tag in ("p", "li", "a") and self.open and self.open[-1][0] == tag:
             self.close_last()  # these end where the next one starts
         if tag in ENDED_BY:
             self.end_before(*ENDED_BY[tag])
-        beside = self.beside(tag, attrs)
-        self.open.append((tag, beside))
+        values = dict(attrs)
+        left_out = self.left_out(tag, values)
+        self.open.append((tag, left_out, self.side))
+        self.outside += left_out
         self.counts[tag] += 1
-        self.outside += beside
-        self.links += tag == "a"
-        self.articles += tag in ("article", "main")
+        names = set(re.split(r"[^a-z]+", " ".join(values.get(k) or "" for k in ("class", "id", "role")).lower()))
+        if names := names & (COMMENT_NAMES if tag in WHOLE else SIDE_NAMES):
+            self.sides.append((self.side, names))
+            self.side = len(self.sides) - 1
 
     def end_before(self, ended: set[str], scope: str) -> None:
         if not any(self.counts[tag] for tag in ended):
@@ -112,11 +121,9 @@ class _Blocks(HTMLParser):
             self.close_last()
 
     def close_last(self) -> None:
-        tag, beside = self.open.pop()
+        tag, left_out, self.side = self.open.pop()
+        self.outside -= left_out
         self.counts[tag] -= 1
-        self.outside -= beside
-        self.links -= tag == "a"
-        self.articles -= tag in ("article", "main")
 
     def handle_endtag(self, tag: str) -> None:
         if tag in BLOCKS:
@@ -128,25 +135,63 @@ class _Blocks(HTMLParser):
 
     def handle_data(self, data: str) -> None:
         if not self.outside:
-            self.parts.append(data)
-            if self.links:
-                self.link_chars += len(data.strip())
+            self.add(data)
 
 
-def first_pass(text: str, link_chars: int, heading: bool, in_article: bool) -> bool | None:
-    """True for text, False for boilerplate, None if the block alone can't tell.
+def beside(page: _Blocks) -> list[bool]:
+    """Which side elements stand beside the article.
 
-    Inside an article long blocks with few function words stay open: they may be
-    tables, code or another language.
+    A name says nothing where the element, or all that share the name, hold most of
+    the page's text or of its articles. Comments may be longer than the article, so
+    they count as the page only if hardly anything else is there.
+    """
+    if len(page.sides) == 1:
+        return [False]
+    # Characters outside links: in all, and in articles.
+    held = [[0, 0] for _ in page.sides]
+    for parts, _ in page.found:
+        for text, link, in_article, side in parts:
+            if not link:
+                n = len(text.strip())
+                held[side][0] += n
+                held[side][1] += n * in_article
+    for i in range(len(held) - 1, 0, -1):
+        around = held[page.sides[i][0]]
+        around[0] += held[i][0]
+        around[1] += held[i][1]
+
+    def most(part: list[int]) -> bool:
+        return part[0] >= SHORT_CHARS and any(2 * x > whole for x, whole in zip(part, held[0], strict=True))
+
+    out, by_name = [False] * len(held), {}
+    for i, (around, names) in enumerate(page.sides[1:], 1):
+        if names & COMMENT_NAMES:
+            out[i] = held[i][0] < max(SHORT_CHARS, NEARLY_ALL * held[0][0])
+        elif not most(held[i]):
+            out[i] = True
+            for name in names - page.sides[around][1]:
+                total = by_name.setdefault(name, [0, 0])
+                total[0] += held[i][0]
+                total[1] += held[i][1]
+    vague = {name for name, total in by_name.items() if most(total)}
+    for i, (around, names) in enumerate(page.sides[1:], 1):
+        out[i] = out[around] or out[i] and not names <= vague
+    return out
+
+
+def first_pass(text: str, link_chars: int, heading: bool) -> tuple[bool | None, int, int]:
+    """True for text, False for boilerplate, None if the block alone can't tell; function words and words if it is long.
+
+    Long blocks with few function words stay open: they may be tables, code or
+    another language.
     """
     if link_chars > MAX_LINK_SHARE * len(text) and not heading:
-        return False
+        return False, 0, 0
     if len(text) < SHORT_CHARS:
-        return None
+        return None, 0, 0
     tokens = re.findall(r"\w+", text.lower())
-    if sum(t in STOP_WORDS for t in tokens) >= MIN_STOP_SHARE * len(tokens):
-        return True
-    return None if in_article else False
+    stops = sum(t in STOP_WORDS for t in tokens)
+    return stops >= MIN_STOP_SHARE * len(tokens) or None, stops, len(tokens)
 
 
 def second_pass(labels: list[bool | None]) -> list[bool]:
@@ -170,9 +215,23 @@ def main_text(html: str | None) -> str:
     page.feed(html or "")
     page.close()
     page.end_block()
-    blocks = [b for b in page.found if b[3]] or page.found
-    labels = second_pass([first_pass(*b) for b in blocks])
-    return "\n".join(b[0] for b, is_text in zip(blocks, labels, strict=True) if is_text)
+    out = beside(page)
+    blocks, judged, inside = [], [], []
+    for parts, heading in page.found:
+        parts = [p for p in parts if not out[p[3]]]
+        if text := " ".join("".join(p[0] for p in parts).split()):
+            blocks.append(text)
+            judged.append(first_pass(text, sum(len(p[0].strip()) for p in parts if p[1]), heading))
+            inside.append(any(p[2] for p in parts))
+    labels = [False if n and not label and not x else label for (label, _, n), x in zip(judged, inside, strict=True)]
+    kept = [False] * len(blocks)
+    # Open blocks follow their own side: what stands around an article is no part of it by being near.
+    for side in (True, False):
+        places = [i for i, x in enumerate(inside) if x == side]
+        if side or not any(inside) or any(labels[i] for i in places):
+            for i, is_text in zip(places, second_pass([labels[i] for i in places]), strict=True):
+                kept[i] = is_text
+    return "\n".join(text for text, is_text in zip(blocks, kept, strict=True) if is_text)
 
 
 def extracted_text(html: Column) -> Column:

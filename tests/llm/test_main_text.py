@@ -54,3 +54,17 @@ def test_every_row_gives_a_row(spark):
 )
 def test_end_tags_are_heard_after_many_open_elements(side):
     assert main_text(f"{side}<p>{LONG}</p>") == LONG
+
+
+@pytest.mark.parametrize(
+    ("html", "want"),
+    [
+        (f"<div id='content-sidebar-wrap'><main><p>{LONG}</p></main><div class=sidebar><p>{LONG[:80]}</p></div></div>", LONG),
+        (f"<div class='post has-sidebar'><p>{LONG}</p><p>{LONG}</p></div><div class=promo>{LONG}</div>", f"{LONG}\n{LONG}"),
+        (f"<div class='elementor-widget'><p>{LONG}</p></div>" * 3, f"{LONG}\n{LONG}\n{LONG}"),
+        (f"<div><p>{LONG}</p><p>{LONG}</p></div><article><a href=x>Teaser of a story</a></article>", f"{LONG}\n{LONG}"),
+        (f"<article><p>{LONG}</p></article><div class=comments>{f'<p>{LONG}</p>' * 4}</div><p>Imprint</p>", LONG),
+    ],
+)
+def test_names_and_teasers_do_not_hide_the_text(html, want):
+    assert main_text(html) == want
