@@ -223,7 +223,9 @@ def main_text(html: str | None) -> str:
             blocks.append(text)
             judged.append(first_pass(text, sum(len(p[0].strip()) for p in parts if p[1]), heading))
             inside.append(any(p[2] for p in parts))
-    labels = [False if n and not label and not x else label for (label, _, n), x in zip(judged, inside, strict=True)]
+    # Where even the long blocks have few function words, the list lacks the page's language.
+    unknown = sum(j[1] for j in judged) < MIN_STOP_SHARE * sum(j[2] for j in judged)
+    labels = [True if unknown and n else label for label, _, n in judged]
     kept = [False] * len(blocks)
     # Open blocks follow their own side: what stands around an article is no part of it by being near.
     for side in (True, False):

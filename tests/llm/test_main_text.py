@@ -68,3 +68,16 @@ def test_end_tags_are_heard_after_many_open_elements(side):
 )
 def test_names_and_teasers_do_not_hide_the_text(html, want):
     assert main_text(html) == want
+
+
+@pytest.mark.parametrize(
+    "text",
+    [
+        "Pociąg nad morze jest opóźniony z powodu burzy, która nadeszła nocą znad wzgórz i zerwała przewody.",
+        "Поезд к морю опаздывает из-за бури, которая пришла ночью с холмов и оборвала провода над путями.",
+        "开往海边的列车因暴风雨而晚点，" * 6,
+    ],
+)
+def test_languages_without_function_words_keep_their_text(text):
+    menu = "<ul><li><a href=a>Menu</a><li><a href=b>Kontakt</a></ul>"
+    assert main_text(f"{menu}<div><p>{text}</p><p>{text}</p></div>{menu}") == f"{text}\n{text}"
