@@ -5,7 +5,7 @@ size. Blocks are then scheduled like proportionate-fair tasks: block ``k`` of a
 source with weight ``w`` may not come before slot ``floor(k / w)`` and must come
 before ``ceil((k + 1) / w)``, and every slot takes the released block with the
 earliest deadline. After any number of slots each source so is less than one
-block away from its share.
+block away from its share, which is rounded to whole slots of a period.
 
 The pattern repeats after a fixed number of slots. Only that pattern is worked out
 up front; documents look up their slot in it by column expressions.
@@ -23,8 +23,10 @@ from pyspark.sql import functions as F
 
 from ferrolink.session import materialize
 
-#: Slots after which the pattern repeats; weights are multiples of one slot in it.
+#: Slots after which the pattern repeats, at least; weights are multiples of one slot in it.
 PERIOD = 10_000
+#: With many sources the period has so many slots for each, so lifting the smallest to one slot costs the others 1% at most.
+SLOTS_PER_SOURCE = 100
 #: Characters of a block.
 BLOCK_CHARS = 100_000
 #: Parts into which each source is cut for running totals.
@@ -33,17 +35,22 @@ PARTS = 1024
 SIZE_POWER = 0.7
 
 
-def quotas(weights: Mapping[str, float], period: int = PERIOD) -> dict[str, int]:
-    """Whole slots per source in one period, one at least, nearest to the weights."""
+def quotas(weights: Mapping[str, float], period: int | None = None) -> dict[str, int]:
+    """Whole slots per source in one period, nearest to the weights; one where that would be none."""
+    period = period or max(PERIOD, SLOTS_PER_SOURCE * len(weights))
     if len(weights) > period or any(w <= 0 for w in weights.values()):
         raise ValueError(f"weights must be positive, for {period} sources at most")
-    total, spare = sum(weights.values()), period - len(weights)
-    exact = {s: w / total * spare for s, w in weights.items()}
-    slots = {s: 1 + int(x) for s, x in exact.items()}
-    by_rest = sorted(exact, key=lambda s: (int(exact[s]) - exact[s], s))
-    for s in by_rest[: period - sum(slots.values())]:
-        slots[s] += 1
-    return slots
+    shared = dict(weights)
+    while True:
+        total, spare = sum(shared.values()), period - len(weights) + len(shared)
+        exact = {s: w / total * spare for s, w in shared.items()}
+        slots = {s: int(x) for s, x in exact.items()}
+        by_rest = sorted(exact, key=lambda s: (int(exact[s]) - exact[s], s))
+        for s in by_rest[: spare - sum(slots.values())]:
+            slots[s] += 1
+        shared = {s: w for s, w in shared.items() if slots[s]}
+        if len(shared) == len(slots):
+            return {s: slots.get(s, 1) for s in weights}
 
 
 def fair_pattern(slots: Mapping[str, int]) -> dict[str, list[int]]:
@@ -71,11 +78,11 @@ def _plan(sizes: Mapping[str, int], weights: Mapping[str, float] | None, block_c
     if weights is None:
         weights = {s: n**SIZE_POWER for s, n in blocks.items()}
     slots = quotas({s: weights[s] for s in sizes})
-    pattern = fair_pattern(slots)
+    pattern, period = fair_pattern(slots), sum(slots.values())
     # The mix ends when the source that lasts longest has come to its last block.
-    end = 1 + max((n - 1) // slots[s] * PERIOD + pattern[s][(n - 1) % slots[s]] for s, n in blocks.items())
-    rounds = {s: -(-(end // PERIOD + 1) * slots[s] // blocks[s]) for s in sizes}
-    return [{"mixed": s, "blocks": blocks[s], "rounds": rounds[s], "pattern": pattern[s], "end": end} for s in sorted(sizes)]
+    end = 1 + max((n - 1) // slots[s] * period + pattern[s][(n - 1) % slots[s]] for s, n in blocks.items())
+    rounds = {s: -(-(end // period + 1) * slots[s] // blocks[s]) for s in sizes}
+    return [{"mixed": s, "blocks": blocks[s], "rounds": rounds[s], "pattern": pattern[s], "__period": period, "end": end} for s in sorted(sizes)]
 
 
 def mix_sources(
@@ -104,14 +111,14 @@ def mix_sources(
     )
     rows = rows.withColumn("__part", F.pmod("__order", F.lit(PARTS)))
     parts = materialize(rows.groupBy("__source", "__part").agg(F.sum("__size").alias("__total")), "mix_parts")
-    sizes = {r["__source"]: r["n"] for r in parts.groupBy("__source").agg(F.sum("__total").alias("n")).limit(PERIOD + 1).collect()}
+    sizes = {r["__source"]: r["n"] for r in parts.groupBy("__source").agg(F.sum("__total").alias("n")).collect()}
     if not sizes:
         return rows.select(*docs.drop("slot", "epoch").columns, F.lit(0).alias("epoch"), F.lit(0).cast("long").alias("slot"))
     plan = docs.sparkSession.range(1).select(
         F.inline(
             F.from_json(
                 F.lit(json.dumps(_plan(sizes, weights, block_chars))),
-                "array<struct<mixed: string, blocks: bigint, rounds: bigint, pattern: array<int>, end: bigint>>",
+                "array<struct<mixed: string, blocks: bigint, rounds: bigint, pattern: array<int>, __period: bigint, end: bigint>>",
             )
         )
     )
@@ -125,6 +132,6 @@ def mix_sources(
         .join(F.broadcast(plan), F.col("__source") == F.col("mixed"))
         .withColumn("epoch", F.explode(F.expr("sequence(0, CAST(rounds AS INT) - 1)")))
         .withColumn("__block", F.col("epoch") * F.col("blocks") + F.least(F.expr(f"__start div {block_chars}"), F.col("blocks") - 1))
-        .withColumn("slot", F.expr(f"__block div size(pattern) * {PERIOD} + pattern[CAST(__block % size(pattern) AS INT)]"))
+        .withColumn("slot", F.expr("__block div size(pattern) * __period + pattern[CAST(__block % size(pattern) AS INT)]"))
     )
     return placed.filter("slot < end").select(*docs.drop("slot", "epoch").columns, "epoch", "slot")

@@ -44,3 +44,11 @@ def test_empty_table_and_wrong_weights(spark):
     assert mx.mix_sources(docs).count() == 0
     with pytest.raises(ValueError):
         mx.quotas({"a": 0.0})
+
+
+def test_slots_are_nearest_to_the_weights_with_many_sources():
+    few = mx.quotas({"hot": 1 / 3, **{f"s{i}": 2 / 57 for i in range(19)}})
+    assert abs(few["hot"] - 10_000 / 3) < 1
+    many = mx.quotas({"hot": 0.3, **{f"s{i}": 0.7 / 12_000 for i in range(12_000)}})
+    assert abs(many["hot"] / sum(many.values()) - 0.3) < 0.003 and min(many.values()) >= 1
+    assert mx.quotas({"a": 1e9, "b": 1, "c": 1}, 100) == {"a": 98, "b": 1, "c": 1}
