@@ -82,3 +82,22 @@ def test_long_passages_go_however_they_are_punctuated(mark):
         spans = sd.repeated_spans(second, sd.pieces(first).digests())
         cut = " ".join(second[a:b] for a, b in spans).split()
         assert len(cut) >= sd.MIN_RUN_WORDS and set(cut) <= set(passage)
+
+
+def test_lines_match_a_plain_set_of_lines():
+    rng = random.Random(5)
+    pool = [sentence(rng, rng.randrange(1, 20)) for _ in range(300)]
+    met_lines, met = set(), set()
+    for _ in range(150):
+        lines = [rng.choice(pool) if rng.random() < 0.6 else sentence(rng, 8) for _ in range(rng.randrange(1, 12))]
+        text, want = "\n".join(lines), []
+        for line in lines:
+            if line not in met_lines:
+                want.append(line)
+            met_lines.add(line)
+        left, at = "", 0
+        for a, b in sd.repeated_spans(text, np.array(sorted(met), dtype=np.int64)):
+            left += text[at:a]
+            at = b
+        assert (left + text[at:]).split("\n") == want or (left + text[at:]).rstrip("\n").split("\n") == (want or [""])
+        met |= set(sd.pieces(text).digests().tolist())
