@@ -11,10 +11,11 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ferrolink.llm import decontaminate, language_id, main_text, mixing, quality_model, quality_rules, simhash, substring_dedup, token_counts
+from ferrolink.llm import decontaminate, language_id, main_text, mixing, quality_model, quality_rules, simhash, substring_dedup, token_alignment, token_counts
 from ferrolink.session import materialize, read_table
 
 VOCABULARY = "byte_bpe_50k.json"
+PIECE_MODEL = "piece_bpe_32k.model"
 MAX_TOKENS = 1024
 
 
@@ -88,3 +89,14 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return docs.select("doc_id", _held_out(5, 0).alias("held_out"), language_id.language(F.col("text"), model).alias("found")).select(
         "doc_id", "held_out", "found.*"
     )
+
+
+def aligned_tokens(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """How the tokens of two vocabularies line up in every document, and how common its token pairs are.
+
+    ``tokenizer_dir`` holds both vocabulary files; by default the folder that the
+    environment variable TOKENIZER_DIR names.
+    """
+    folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
+    with open(os.path.join(folder, VOCABULARY), encoding="utf-8") as text, open(os.path.join(folder, PIECE_MODEL), "rb") as model:
+        return token_alignment.align_tokens(read_table(spark, tables_dir, "documents"), text.read(), model.read())
