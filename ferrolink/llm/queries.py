@@ -1,7 +1,8 @@
 """Corpus jobs over a folder of tables: ``job(spark, tables_dir)`` returns a DataFrame.
 
 The folder holds ``documents`` (doc_id, text, lang, source), ``labels`` (doc_id,
-quality), ``benchmark`` (item_id, text) and ``pages`` (page_id, url, html).
+quality), ``benchmark`` (item_id, text), ``pages`` (page_id, url, html) and
+``embeddings`` (vec_id, embedding).
 """
 
 from __future__ import annotations
@@ -11,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ferrolink.llm import decontaminate, language_id, main_text, mixing, quality_model, quality_rules, simhash, substring_dedup, token_alignment, token_counts
+from ferrolink.llm import decontaminate, language_id, main_text, minhash, mixing, quality_model, quality_rules, simhash, substring_dedup, token_alignment, token_counts, whitening
 from ferrolink.session import materialize, read_table
 
 VOCABULARY = "byte_bpe_50k.json"
@@ -100,3 +101,13 @@ def aligned_tokens(spark: SparkSession, tables_dir: str, tokenizer_dir: str | No
     folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
     with open(os.path.join(folder, VOCABULARY), encoding="utf-8") as text, open(os.path.join(folder, PIECE_MODEL), "rb") as model:
         return token_alignment.align_tokens(read_table(spark, tables_dir, "documents"), text.read(), model.read())
+
+
+def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The first 32 whitened components of every usable embedding vector."""
+    return whitening.whiten(read_table(spark, tables_dir, "embeddings"))
+
+
+def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Shingle count and group of similar texts of every document, and whether it is the one to keep."""
+    return minhash.similar_groups(read_table(spark, tables_dir, "documents"))
