@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from ferrolink.functions.text import DECIMAL_PATTERN, blank_to_null, country_or_default, parse_number, upper_trim
 from ferrolink.functions.transport import AIR
-from ferrolink.session import bounded_broadcast
 
 # Countries whose flights count as European, as two-letter codes.
 EUROPEAN_COUNTRIES = (
@@ -20,8 +19,6 @@ EUROPEAN_COUNTRIES = (
 ).split()
 # Aircraft classes of commercial jets and turboprops: landplane, engine count, jet or turboprop.
 COMMERCIAL_CLASS_PATTERN = r"^[Ll][0-9][JT]$"
-# Upper bound on the airport reference size that is still broadcast.
-AIRPORTS_BROADCAST_ROWS = 1_000_000
 
 
 def plain_decimal(c) -> F.Column:
@@ -53,7 +50,6 @@ def flight_list_trips(flights: DataFrame, airports_ref: DataFrame, keep=()) -> D
 
     ``keep`` names extra flight columns to carry along (for example times).
     """
-    ref = bounded_broadcast(airports_ref, AIRPORTS_BROADCAST_ROWS)
     base = flights.select(
         *keep,
         "flight_id",
@@ -69,7 +65,7 @@ def flight_list_trips(flights: DataFrame, airports_ref: DataFrame, keep=()) -> D
     )
 
     def side(prefix: str) -> DataFrame:
-        return ref.select(
+        return airports_ref.select(
             F.col("icao_code").alias(f"{prefix}_code"),
             F.col("airport_name").alias(f"{prefix}_station"),
             F.col("lat").alias(f"{prefix}_lat"),

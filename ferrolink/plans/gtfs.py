@@ -8,6 +8,8 @@ once per stop call.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,7 +25,7 @@ from ferrolink.functions.transport import (
     route_text,
     train_label,
 )
-from ferrolink.session import bounded_broadcast, materialize
+from ferrolink.session import materialize
 from ferrolink.sources.tables import CORE_GTFS
 
 def route_modes(routes: DataFrame, keep_measures: bool = False) -> DataFrame:
@@ -61,7 +63,11 @@ def route_modes(routes: DataFrame, keep_measures: bool = False) -> DataFrame:
 
 
 def resolve_parent_stops(stops: DataFrame) -> DataFrame:
-    """One row per stop; a parent station's non-null attributes override the child's."""
+    """One row per stop; a parent station's non-null attributes override the child's.
+
+    Stops that name no parent are looked up under their own id, where nothing is found:
+    under one common null they would all meet in one task.
+    """
     attrs = ("stop_name", "stop_lat", "stop_lon", "stop_country")
     one = (
         stops.groupBy("feed_id", "stop_id")
@@ -70,11 +76,13 @@ def resolve_parent_stops(stops: DataFrame) -> DataFrame:
     )
     parents = one.select(
         "feed_id",
-        F.col("stop_id").alias("parent_station"),
+        F.col("stop_id").alias("_ref"),
+        F.lit(True).alias("_named"),
         F.lit(True).alias("_found"),
         *[F.col(a).alias(f"_p_{a}") for a in attrs],
     )
-    joined = one.join(parents, ["feed_id", "parent_station"], "left")
+    named = one.withColumn("_ref", F.coalesce("parent_station", "stop_id")).withColumn("_named", F.col("parent_station").isNotNull())
+    joined = named.join(parents, ["feed_id", "_ref", "_named"], "left")
     name = F.coalesce("_p_stop_name", "stop_name")
     lat = F.coalesce("_p_stop_lat", "stop_lat")
     lon = F.coalesce("_p_stop_lon", "stop_lon")
@@ -186,20 +194,20 @@ def accepted_feeds(validation: DataFrame) -> DataFrame:
 
 def core_feeds(routes: DataFrame, trips: DataFrame, stop_times: DataFrame, stops: DataFrame) -> DataFrame:
     """Feed ids that have rows in all four core GTFS tables."""
-    ids = [df.select("feed_id").distinct() for df in (routes, trips, stop_times, stops)]
-    out = ids[0]
-    for other in ids[1:]:
-        out = out.join(other, "feed_id", "left_semi")
-    return out
+    tables = (routes, trips, stop_times, stops)
+    marked = [df.select("feed_id", F.lit(1 << i).alias("has")) for i, df in enumerate(tables)]
+    found = reduce(DataFrame.union, marked).groupBy("feed_id").agg(F.bit_or("has").alias("has"))
+    return found.filter(F.col("has") == (1 << len(tables)) - 1).select("feed_id")
 
 
 def feed_list(accepted: DataFrame) -> DataFrame:
-    """The accepted feed ids, written once and broadcast if there are few enough.
+    """The accepted feed ids, written once.
 
-    Tables are filtered by it where they are read. A shuffle by feed would put a
-    large feed's stop calls into one task.
+    Tables are filtered by it where they are read: Spark sees the size of the written list
+    and broadcasts it as long as it is small. A shuffle by feed would put a large feed's
+    stop calls into one task.
     """
-    return bounded_broadcast(materialize(accepted.select("feed_id").distinct(), "accepted_feeds"))
+    return materialize(accepted.select("feed_id").distinct(), "accepted_feeds")
 
 
 def unique_trips(trips: DataFrame) -> DataFrame:
@@ -242,13 +250,14 @@ def canonical_trips(
         accepted = core_feeds(routes, trips, stop_times, stops)
     accepted = feed_list(accepted)
     modes = route_modes(routes, keep_measures=True)
-    base_trips = unique_trips(trips.join(accepted, "feed_id", "left_semi")).join(modes, ["feed_id", "route_id"])
-    # Calls of buses, trams and the like go before calls are aggregated.
+    kept_trips = unique_trips(trips.join(accepted, "feed_id", "left_semi")).join(modes, ["feed_id", "route_id"])
+    # Written once: they first sort out the calls of buses, trams and the like, then get the ends.
+    base_trips = materialize(kept_trips, "rail_air_trips")
     ends = trip_endpoints(stop_times.join(base_trips, ["feed_id", "trip_id"], "left_semi")).select(
         "feed_id", "trip_id", "departure_stop_id", "arrival_stop_id"
     )
     resolved = resolve_parent_stops(stops)
-    countries = bounded_broadcast(feed_countries(catalog))
+    countries = feed_countries(catalog)
 
     joined = (
         ends.join(base_trips, ["feed_id", "trip_id"])
