@@ -1,11 +1,12 @@
 """Main text of web pages by two passes over their blocks.
 
 A page is cut into blocks (paragraphs, headings, list items and so on). Elements
-that never hold an article's text, such as menus and adverts, are left out by
-their tag, or by their name unless they hold most of the page. The first pass then looks at each remaining block: many links
-make it boilerplate, enough length and function words make it text. Short blocks
-say too little by themselves; the second pass gives them the label of the nearest
-decided block.
+that never hold an article's text, such as menus, are left out by their tag, or by
+their name unless they hold most of the page. Adverts beside an article go however
+short the article is. The first pass then looks at each remaining block: many links
+make it boilerplate, unless it is a paragraph of an article; enough length and function
+words make it text. Short blocks say too little by themselves; the second pass gives
+them the label of the nearest decided block.
 """
 
 from __future__ import annotations
@@ -19,15 +20,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 #: Elements whose text is never shown or never part of an article.
-LEFT_OUT = {"script", "style", "noscript", "template", "title", "svg", "math", "iframe", "object", "canvas", "nav", "footer", "aside", "form", "button", "select", "textarea", "dialog", "menu"}
+LEFT_OUT = {"script", "style", "noscript", "template", "title", "svg", "math", "iframe", "object", "canvas", "nav", "footer", "aside", "button", "select", "textarea", "dialog", "menu"}
 #: Words in an element's class, id or role that mark it as something beside the article.
 SIDE_NAMES = {
-    "ad", "ads", "advert", "adverts", "advertisement", "banner", "breadcrumb", "breadcrumbs", "comment", "comments", "complementary", "contentinfo", "cookie", "cookies", "consent", "disqus", "footer",
-    "menu", "modal", "nav", "navbar", "navigation", "newsletter", "notice", "pagination", "popup", "promo", "promotion", "related", "share", "sharing", "sidebar", "social", "sponsor", "sponsored", "subscribe", "widget",
+    "ad", "ads", "advert", "adverts", "advertisement", "banner", "breadcrumb", "breadcrumbs", "comment", "comments", "complementary", "contentinfo", "cookie", "cookies", "consent", "disqus", "footer", "masthead",
+    "menu", "modal", "nav", "navbar", "navigation", "newsletter", "notice", "pagination", "popup", "promo", "promotion", "related", "respond", "responses", "share", "sharing", "sidebar", "social", "sponsor", "sponsored", "subscribe", "widget",
 }
 #: Elements that hold the page or the article itself; only reader comments are articles beside it.
 WHOLE = {"html", "body", "main", "article"}
-COMMENT_NAMES = {"comment", "comments", "disqus"}
+COMMENT_NAMES = {"comment", "comments", "disqus", "respond", "responses"}
+ADVERT_NAMES = {"ad", "ads", "advert", "adverts", "advertisement", "promo", "promotion", "sponsor", "sponsored"}
+#: With one of these words beside it, "header" names the head of the site, not that of an article.
+SITE_WORDS = {"global", "page", "site", "top"}
+NOT_SHOWN = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 BLOCKS = {
     "address", "article", "blockquote", "body", "caption", "center", "dd", "details", "div", "dl", "dt", "fieldset", "figcaption", "figure", "h1", "h2", "h3", "h4", "h5", "h6", "header", "hr",
     "li", "main", "ol", "p", "pre", "section", "summary", "table", "tbody", "tfoot", "thead", "tr", "ul",
@@ -54,11 +59,11 @@ NEARLY_ALL = 0.9
 
 
 class _Blocks(HTMLParser):
-    """Collects blocks as (pieces of text, heading).
+    """Collects blocks as (pieces of text, prose): prose are headings and an article's paragraphs.
 
-    A piece is (text, in a link, in an article, side element). Side elements are
-    those with a name from ``SIDE_NAMES``, as (side element around, names); whether
-    they stand beside the article shows only when the whole page is read.
+    A piece is (text, in a link, in an article, side element). Side elements are forms and
+    those with a name from ``SIDE_NAMES``, as (side element around, names, in an article);
+    whether they stand beside the article shows only when the whole page is read.
     """
 
     def __init__(self):
@@ -66,15 +71,22 @@ class _Blocks(HTMLParser):
         self.found: list[tuple[list[tuple[str, bool, bool, int]], bool]] = []
         self.open: list[tuple[str, bool, int]] = []
         self.counts: Counter[str] = Counter()
-        self.sides: list[tuple[int, set[str]]] = [(0, set())]
+        self.sides: list[tuple[int, set[str], bool]] = [(0, set(), False)]
         self.side = self.outside = 0
         self.parts: list[tuple[str, bool, bool, int]] = []
-        self.heading = False
+        self.prose = False
+
+    def parse_marked_section(self, i: int, report: int = 1) -> int:
+        """A section that HTML does not know is a comment up to the next ``>``."""
+        try:
+            return super().parse_marked_section(i, report)
+        except AssertionError:
+            return self.rawdata.find(">", i) + 1 or -1
 
     def end_block(self) -> None:
         if self.parts:
-            self.found.append((self.parts, self.heading))
-        self.parts, self.heading = [], False
+            self.found.append((self.parts, self.prose))
+        self.parts, self.prose = [], False
 
     def add(self, text: str) -> None:
         self.parts.append((text, self.counts["a"] > 0, self.in_article(), self.side))
@@ -84,12 +96,12 @@ class _Blocks(HTMLParser):
 
     def left_out(self, tag: str, values: dict[str, str | None]) -> bool:
         """Whether an element never holds a part of the article."""
-        return tag in LEFT_OUT or tag == "header" and not self.in_article() or "hidden" in values or values.get("aria-hidden") == "true"
+        return tag in LEFT_OUT or tag == "header" and not self.in_article() or "hidden" in values or values.get("aria-hidden") == "true" or bool(NOT_SHOWN.search(values.get("style") or ""))
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in BLOCKS:
             self.end_block()
-            self.heading = tag in HEADINGS
+            self.prose = tag in HEADINGS or tag == "p" and self.in_article()
         elif tag in ("br", "td", "th"):
             self.add(" ")
         if tag in VOID:
@@ -104,8 +116,13 @@ class _Blocks(HTMLParser):
         self.outside += left_out
         self.counts[tag] += 1
         names = set(re.split(r"[^a-z]+", " ".join(values.get(k) or "" for k in ("class", "id", "role")).lower()))
-        if names := names & (COMMENT_NAMES if tag in WHOLE else SIDE_NAMES):
-            self.sides.append((self.side, names))
+        beside = names & (COMMENT_NAMES if tag in WHOLE else SIDE_NAMES)
+        if tag == "form":
+            beside.add(tag)
+        if tag not in WHOLE and "header" in names and names & SITE_WORDS and not self.in_article():
+            beside.add("header")
+        if beside:
+            self.sides.append((self.side, beside, self.in_article()))
             self.side = len(self.sides) - 1
 
     def end_before(self, ended: set[str], scope: str) -> None:
@@ -143,7 +160,8 @@ def beside(page: _Blocks) -> list[bool]:
 
     A name says nothing where the element, or all that share the name, hold most of
     the page's text or of its articles. Comments may be longer than the article, so
-    they count as the page only if hardly anything else is there.
+    they count as the page only if hardly anything else is there. An advert may be longer
+    than the article as well: it goes wherever an article stands outside it.
     """
     if len(page.sides) == 1:
         return [False]
@@ -164,9 +182,12 @@ def beside(page: _Blocks) -> list[bool]:
         return part[0] >= SHORT_CHARS and any(2 * x > whole for x, whole in zip(part, held[0], strict=True))
 
     out, by_name = [False] * len(held), {}
-    for i, (around, names) in enumerate(page.sides[1:], 1):
+    for i, (around, names, within) in enumerate(page.sides[1:], 1):
         if names & COMMENT_NAMES:
             out[i] = held[i][0] < max(SHORT_CHARS, NEARLY_ALL * held[0][0])
+        elif names & ADVERT_NAMES and held[0][1] > held[i][1] and (within or not held[i][1]):
+            out[i] = True
+            names.clear()
         elif not most(held[i]):
             out[i] = True
             for name in names - page.sides[around][1]:
@@ -174,18 +195,18 @@ def beside(page: _Blocks) -> list[bool]:
                 total[0] += held[i][0]
                 total[1] += held[i][1]
     vague = {name for name, total in by_name.items() if most(total)}
-    for i, (around, names) in enumerate(page.sides[1:], 1):
-        out[i] = out[around] or out[i] and not names <= vague
+    for i, (around, names, _) in enumerate(page.sides[1:], 1):
+        out[i] = out[around] or out[i] and not (names and names <= vague)
     return out
 
 
-def first_pass(text: str, link_chars: int, heading: bool) -> tuple[bool | None, int, int]:
+def first_pass(text: str, link_chars: int, prose: bool) -> tuple[bool | None, int, int]:
     """True for text, False for boilerplate, None if the block alone can't tell; function words and words if it is long.
 
     Long blocks with few function words stay open: they may be tables, code or
     another language.
     """
-    if link_chars > MAX_LINK_SHARE * len(text) and not heading:
+    if link_chars > MAX_LINK_SHARE * len(text) and not prose:
         return False, 0, 0
     if len(text) < SHORT_CHARS:
         return None, 0, 0
@@ -217,11 +238,11 @@ def main_text(html: str | None) -> str:
     page.end_block()
     out = beside(page)
     blocks, judged, inside = [], [], []
-    for parts, heading in page.found:
+    for parts, prose in page.found:
         parts = [p for p in parts if not out[p[3]]]
         if text := " ".join("".join(p[0] for p in parts).split()):
             blocks.append(text)
-            judged.append(first_pass(text, sum(len(p[0].strip()) for p in parts if p[1]), heading))
+            judged.append(first_pass(text, sum(len(p[0].strip()) for p in parts if p[1]), prose))
             inside.append(any(p[2] for p in parts))
     # Where even the long blocks have few function words, the list lacks the page's language.
     unknown = sum(j[1] for j in judged) < MIN_STOP_SHARE * sum(j[2] for j in judged)
@@ -237,6 +258,8 @@ def main_text(html: str | None) -> str:
 
 
 def extracted_text(html: Column) -> Column:
+    """The main text of a column of pages."""
+
     @F.pandas_udf("string")
     def extracted(pages: pd.Series) -> pd.Series:
         return pd.Series([main_text(p) for p in pages], dtype=object)

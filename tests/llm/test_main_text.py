@@ -81,3 +81,21 @@ def test_names_and_teasers_do_not_hide_the_text(html, want):
 def test_languages_without_function_words_keep_their_text(text):
     menu = "<ul><li><a href=a>Menu</a><li><a href=b>Kontakt</a></ul>"
     assert main_text(f"{menu}<div><p>{text}</p><p>{text}</p></div>{menu}") == f"{text}\n{text}"
+
+
+@pytest.mark.parametrize(
+    ("html", "want"),
+    [
+        (f"<p>{LONG}</p><![foo[bar]]><![[x<p>Then.</p>", f"{LONG}\nThen."),
+        (f"<body><form action=x><div><p>{LONG}</p><p>Then.</p></div><button>Go</button></form></body>", f"{LONG}\nThen."),
+        (f"<article><p>{LONG}</p><p><a href=x>His widow said so in a letter</a></p><p>He was 84.</p></article>", f"{LONG}\nHis widow said so in a letter\nHe was 84."),
+        (f"<div class='site-header'><p>{LONG}</p></div><div><h1>Title</h1><p>{LONG}</p><p>{LONG}</p></div>", f"Title\n{LONG}\n{LONG}"),
+        (f"<article><p>{LONG}</p></article><section id=responses><p>{LONG}</p></section>", LONG),
+        (f"<article><p style='display: none'>{LONG}</p><p>{LONG}</p></article>", LONG),
+        (f"<div class=ad><p>{LONG} {LONG}</p></div><article><h1>Short</h1><p>One line.</p></article>", "Short\nOne line."),
+        (f"<article><h1>Short</h1><div class='sponsored box'><p>{LONG} {LONG}</p></div><p>One line.</p></article>", "Short\nOne line."),
+        (f"<div class='ad free'><article><h1>Short</h1><p>{LONG}</p></article></div>", f"Short\n{LONG}"),
+    ],
+)
+def test_damaged_markup_forms_and_adverts(html, want):
+    assert main_text(html) == want
