@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ferrolink.plans import flights as fl
-from ferrolink.plans import gtfs, reach, traffic
+from ferrolink.plans import choices, gtfs, reach, traffic
 from ferrolink.plans import transport_mart as tm
 from ferrolink.plans import transport_queries as tq
 from ferrolink.session import materialize, run_folder
@@ -164,11 +164,24 @@ def replaceable_flights(spark: SparkSession, tables_dir: str) -> DataFrame:
     return traffic.replaceable_flights(air, t.routes, t.trips, t.stop_times, gtfs.resolve_parent_stops(t.stops))
 
 
-def rail_reach(
-    spark: SparkSession, tables_dir: str, day: dt.date = dt.date(2026, 3, 17), origin: tuple[float, float] | None = None
-) -> DataFrame:
-    """Earliest arrival by train at every place reachable from ``origin`` (default: the busiest) on ``day``."""
-    t = Tables(spark, tables_dir)
+SERVICE_DAY = dt.date(2026, 3, 17)
+
+
+def day_calls(t: Tables, day: dt.date) -> DataFrame:
+    """Calls of all trains that run on ``day``, with places and times."""
     accepted = gtfs.feed_list(gtfs.core_feeds(t.routes, t.trips, t.stop_times, t.stops))
     trains = reach.trains_on(t.routes, t.trips, t.calendar, t.calendar_dates, accepted, day)
-    return reach.rail_reach(reach.train_calls(t.stop_times, gtfs.resolve_parent_stops(t.stops), trains), origin)
+    return reach.train_calls(t.stop_times, gtfs.resolve_parent_stops(t.stops), trains)
+
+
+def rail_reach(spark: SparkSession, tables_dir: str, day: dt.date = SERVICE_DAY, origin: tuple[float, float] | None = None) -> DataFrame:
+    """Earliest arrival by train at every place reachable from ``origin`` (default: the busiest) on ``day``."""
+    return reach.rail_reach(day_calls(Tables(spark, tables_dir), day), origin)
+
+
+def rail_air_choices(spark: SparkSession, tables_dir: str, day: dt.date = SERVICE_DAY, origin: tuple[float, float] | None = None) -> DataFrame:
+    """Journeys by train and flight from ``origin`` on ``day`` that no other beats in time, rides and CO2."""
+    t = Tables(spark, tables_dir)
+    calls = choices.with_co2_rate(day_calls(t, day), t.routes, t.trips)
+    air = fl.flight_list_trips(t.flight_list, fl.airport_reference(t.airports), keep=("filed_off_block_time", "actual_arrival_time"))
+    return choices.rail_air_choices(calls, choices.flights_on(air, day), origin)

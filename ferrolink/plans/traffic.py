@@ -88,21 +88,28 @@ def clock_minutes(first: str, second: str) -> Column:
     return F.when(text.rlike(r"^[0-9]{1,4}:[0-9]{2}(:[0-9]{2})?$"), minutes)
 
 
-def stops_near_airports(stops: DataFrame, airports: DataFrame) -> DataFrame:
-    """``feed_id``, ``stop_id`` and ``code`` of every airport within reach of a stop.
+def within_reach(points: DataFrame, lat: str, lon: str, centres: DataFrame, reach_km: float = AIRPORT_REACH_KM) -> DataFrame:
+    """``points`` with every one of ``centres`` (``lat``, ``lon``) that lies within reach.
 
-    Airports are put into all cells of one degree that their surroundings touch, so
-    each stop only meets the airports of its own cell.
+    Centres are put into all cells of one degree that their surroundings touch, so each
+    point only meets the centres of its own cell. Cells go on across the date line.
     """
-    lat_reach = F.lit(AIRPORT_REACH_KM / DEGREE_KM)
+    lat_reach = F.lit(reach_km / DEGREE_KM)
     lon_reach = F.least(lat_reach / F.greatest(F.cos(F.radians(F.abs("lat") + lat_reach)), F.lit(0.01)), F.lit(180.0))
-    cells = lambda c, reach: F.explode(F.sequence(F.floor(F.col(c) - reach), F.floor(F.col(c) + reach)))
-    spread = airports.withColumn("cell_lat", cells("lat", lat_reach)).withColumn("cell_lon", cells("lon", lon_reach))
-    placed = stops.filter(point_in_range("stop_lat", "stop_lon")).select(
-        "feed_id", "stop_id", "stop_lat", "stop_lon", F.floor("stop_lat").alias("cell_lat"), F.floor("stop_lon").alias("cell_lon")
+    span = lambda c, reach: F.sequence(F.floor(F.col(c) - reach), F.floor(F.col(c) + reach))
+    around = lambda cell: F.pmod(cell, F.lit(360))
+    spread = centres.withColumn("cell_lat", F.explode(span("lat", lat_reach))).withColumn(
+        "cell_lon", F.explode(F.array_distinct(F.transform(span("lon", lon_reach), around)))
     )
-    near = haversine_km("stop_lat", "stop_lon", "lat", "lon") <= AIRPORT_REACH_KM
-    return placed.join(spread, ["cell_lat", "cell_lon"]).filter(near).select("feed_id", "stop_id", "code")
+    placed = points.withColumn("cell_lat", F.floor(lat)).withColumn("cell_lon", around(F.floor(lon)))
+    near = haversine_km(lat, lon, "lat", "lon") <= reach_km
+    return placed.join(spread, ["cell_lat", "cell_lon"]).filter(near).drop("cell_lat", "cell_lon")
+
+
+def stops_near_airports(stops: DataFrame, airports: DataFrame) -> DataFrame:
+    """``feed_id``, ``stop_id`` and ``code`` of every airport within reach of a stop."""
+    placed = stops.filter(point_in_range("stop_lat", "stop_lon")).select("feed_id", "stop_id", "stop_lat", "stop_lon")
+    return within_reach(placed, "stop_lat", "stop_lon", airports).select("feed_id", "stop_id", "code")
 
 
 def replaceable_flights(
