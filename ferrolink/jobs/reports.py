@@ -145,6 +145,16 @@ def station_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
     return network.station_rank(transport_jobs.transport_mart(spark, tables_dir).trips)
 
 
+def critical_links(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Links of the rail network whose loss cuts places off from each other."""
+    from ferrolink.plans import network
+
+    t = Tables(spark, tables_dir)
+    accepted = gtfs.feed_list(gtfs.core_feeds(t.routes, t.trips, t.stop_times, t.stops))
+    trains = gtfs.train_trips(t.routes, t.trips, accepted)
+    return network.critical_links(network.rail_links(t.stop_times, gtfs.resolve_parent_stops(t.stops), trains))
+
+
 def stop_country_imputation(spark: SparkSession, tables_dir: str) -> DataFrame:
     from ferrolink.plans import learning
 

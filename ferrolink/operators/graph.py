@@ -1,5 +1,5 @@
 """Iterative graph operators on DataFrames: connected components, breadth-first
-hops and PageRank.
+hops, bridges and PageRank.
 
 Each iteration is a join and a grouped aggregation; the driver only loops over
 iterations and checks convergence with one small count. The current state is
@@ -112,6 +112,74 @@ def bfs_hops(edges: DataFrame, origin: DataFrame) -> DataFrame:
     return visited
 
 
+def spanning_forest(edges: DataFrame) -> DataFrame:
+    """A tree through every component of an undirected ``src``/``dst`` graph.
+
+    Returns ``node``, its ``parent`` (null for the smallest node of a component) and its
+    ``component``. Trees grow by one hop in each round, so paths to the top are shortest.
+    """
+    adj = materialize(edges.union(edges.select("dst", "src")).filter("src != dst").distinct(), "forest_edges")
+    components = materialize(connected_components(adj), "forest_components")
+    top = components.filter("node = component").select("node", F.lit(None).cast(adj.schema["src"].dataType).alias("parent"))
+    reached = frontier = materialize(top, "forest_nodes")
+    while True:
+        found = (
+            adj.join(frontier.select(F.col("node").alias("src")), "src")
+            .groupBy(F.col("dst").alias("node"))
+            .agg(F.min("src").alias("parent"))
+            .join(reached.select("node"), "node", "left_anti")
+        )
+        frontier = materialize(found, "forest_frontier")
+        if frontier.isEmpty():
+            return reached.join(components, "node")
+        reached = materialize(reached.unionByName(frontier), "forest_nodes")
+
+
+def subtree_sums(forest: DataFrame, values: list[str]) -> DataFrame:
+    """``forest`` with each of ``values`` summed over the node and everything below it.
+
+    After each round a node has the sum of twice as many levels, because it adds what the
+    nodes that many levels below have gathered. Deep trees so need few rounds.
+    """
+    state = materialize(forest.withColumn("above", F.col("parent")), "subtree_sums")
+    while not state.filter("above IS NOT NULL").isEmpty():
+        lower = state.filter("above IS NOT NULL").groupBy(F.col("above").alias("node")).agg(*[F.sum(v).alias(f"{v}_below") for v in values])
+        higher = state.select(F.col("node").alias("above"), F.col("above").alias("next_above"))
+        added = {v: (F.col(v) + F.coalesce(f"{v}_below", F.lit(0))).cast(forest.schema[v].dataType) for v in values}
+        state = materialize(
+            state.join(lower, "node", "left").join(higher, "above", "left").withColumns(added).select(*forest.columns, F.col("next_above").alias("above")),
+            "subtree_sums",
+        )
+    return state.drop("above")
+
+
+def bridges(edges: DataFrame) -> DataFrame:
+    """Edges of an undirected ``src``/``dst`` graph whose loss splits their component.
+
+    Every edge outside a spanning tree adds a number of its own at one end and takes it off
+    at the other. Below a tree edge these numbers cancel out exactly if no other edge leads
+    out of the subtree; the tree edge is then a bridge. The numbers are 64-bit hashes, so
+    others cancel out by chance with a probability of about 2 to the power of -64.
+
+    Returns ``src`` < ``dst`` and ``cut``, the number of nodes in the smaller part.
+    """
+    edges = materialize(edges.filter("src != dst").select(F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst")).distinct(), "bridge_edges")
+    forest = materialize(spanning_forest(edges), "forest")
+    ends = [F.least("node", "parent").alias("src"), F.greatest("node", "parent").alias("dst")]
+    tree = forest.filter("parent IS NOT NULL").select(*ends)
+    number = F.xxhash64("src", "dst").cast("decimal(38,0)")
+    others = edges.join(tree, ["src", "dst"], "left_anti").select(
+        F.inline(F.array(F.struct(F.col("src").alias("node"), number.alias("number")), F.struct(F.col("dst").alias("node"), (-number).alias("number"))))
+    )
+    marked = forest.join(others.groupBy("node").agg(F.sum("number").alias("number")), "node", "left").select(
+        "node", "parent", "component", F.lit(1).cast("long").alias("size"), F.coalesce("number", F.lit(0)).cast("decimal(38,0)").alias("number")
+    )
+    summed = subtree_sums(marked, ["size", "number"])
+    whole = summed.filter("parent IS NULL").select("component", F.col("size").alias("whole"))
+    found = summed.filter("parent IS NOT NULL AND number = 0").join(whole, "component")
+    return found.select(*ends, F.least("size", F.col("whole") - F.col("size")).alias("cut"))
+
+
 def pagerank(
     edges: DataFrame,
     damping: float = 0.85,

@@ -220,6 +220,13 @@ def unique_trips(trips: DataFrame) -> DataFrame:
     )
 
 
+def train_trips(routes: DataFrame, trips: DataFrame, accepted: DataFrame) -> DataFrame:
+    """``feed_id`` and ``trip_id`` of all trains of ``accepted`` feeds."""
+    rail = route_modes(routes).filter(F.col("transport_type") == TRAIN)
+    known = unique_trips(trips).join(rail, ["feed_id", "route_id"], "left_semi")
+    return known.join(accepted, "feed_id", "left_semi").select("feed_id", "trip_id")
+
+
 def endpoint_stops(resolved: DataFrame, side: str) -> DataFrame:
     """Resolved stops renamed as the departure or arrival end of a trip."""
     return resolved.select(

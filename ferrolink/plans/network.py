@@ -1,13 +1,17 @@
-"""Station networks: physical station clusters over all feeds, and the trip
-graph of the transport mart (hops from an origin, random-walk importance)."""
+"""Station networks: physical station clusters over all feeds, links without which the rail
+network falls apart, and the trip graph of the transport mart (hops from an origin,
+random-walk importance)."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ferrolink.functions.geo import point_in_range
-from ferrolink.operators.graph import bfs_hops, components_by_groups, pagerank
+from ferrolink.functions.text import parse_int
+from ferrolink.operators.graph import bfs_hops, bridges, components_by_groups, pagerank
+from ferrolink.plans.reach import TRIP, stop_places
+from ferrolink.session import materialize
 
 
 def station_clusters(resolved_stops: DataFrame) -> DataFrame:
@@ -31,6 +35,37 @@ def station_clusters(resolved_stops: DataFrame) -> DataFrame:
     )
 
 
+def rail_links(stop_times: DataFrame, resolved_stops: DataFrame, trains: DataFrame) -> DataFrame:
+    """Pairs of places (``src`` < ``dst``, latitude first) with the number of trains that call at one after the other.
+
+    Of several calls with one sequence number the smallest stop id counts. Calls without a
+    usable place are passed over.
+    """
+    calls = (
+        stop_times.join(trains, list(TRIP), "left_semi")
+        .select(*TRIP, parse_int("stop_sequence").alias("seq"), "stop_id")
+        .filter("seq IS NOT NULL")
+        .groupBy(*TRIP, "seq")
+        .agg(F.min("stop_id").alias("stop_id"))
+        .join(stop_places(resolved_stops), ["feed_id", "stop_id"])
+        .select(*TRIP, "seq", F.struct("lat2", "lon2").alias("place"))
+    )
+    follows = F.lead("place").over(Window.partitionBy(*TRIP).orderBy("seq"))
+    used = calls.select(*TRIP, "place", follows.alias("next")).filter("place != next")
+    links = used.select(*TRIP, F.least("place", "next").alias("src"), F.greatest("place", "next").alias("dst")).distinct()
+    return links.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("trains"))
+
+
+def critical_links(links: DataFrame) -> DataFrame:
+    """Links whose loss leaves their two places without any way between them.
+
+    ``trains`` use the link; ``places_cut`` is the number of places in the smaller part.
+    """
+    links = materialize(links, "rail_links")
+    ends = [F.col(f"{end}.{c}").alias(f"{c}_{side}") for end, side in (("src", "a"), ("dst", "b")) for c in ("lat2", "lon2")]
+    return bridges(links.select("src", "dst")).join(links, ["src", "dst"]).select(*ends, "trains", F.col("cut").alias("places_cut"))
+
+
 def trip_edges(trips: DataFrame, drop_self: bool = False) -> DataFrame:
     """Both directions of every trip fact row as ``src``/``dst`` station ids."""
     t = trips.select(F.col("departure_station_id").alias("a"), F.col("arrival_station_id").alias("b"))

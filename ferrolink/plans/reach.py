@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from ferrolink.functions.geo import point_in_range
 from ferrolink.functions.text import parse_int
-from ferrolink.functions.transport import TRAIN
 from ferrolink.plans import gtfs
 from ferrolink.plans.traffic import clock_minutes, service_days
 from ferrolink.session import materialize
@@ -24,11 +23,16 @@ def trains_on(
     routes: DataFrame, trips: DataFrame, calendar: DataFrame, calendar_dates: DataFrame, accepted: DataFrame, day: dt.date
 ) -> DataFrame:
     """``feed_id`` and ``trip_id`` of the trains of ``accepted`` feeds that run on ``day``."""
-    rail = gtfs.route_modes(routes).filter(F.col("transport_type") == TRAIN)
     running = service_days(calendar, calendar_dates).filter(F.col("day") == F.lit(day))
     services = trips.join(running, ["feed_id", "service_id"], "left_semi").select(*TRIP).distinct()
-    known = gtfs.unique_trips(trips).join(rail, ["feed_id", "route_id"], "left_semi").join(accepted, "feed_id", "left_semi")
-    return known.select(*TRIP).join(services, list(TRIP), "left_semi")
+    return gtfs.train_trips(routes, trips, accepted).join(services, list(TRIP), "left_semi")
+
+
+def stop_places(resolved_stops: DataFrame) -> DataFrame:
+    """The place of every stop with usable coordinates: two decimals of a degree, over all feeds."""
+    return resolved_stops.filter(point_in_range("stop_lat", "stop_lon")).select(
+        "feed_id", "stop_id", F.round("stop_lat", 2).alias("lat2"), F.round("stop_lon", 2).alias("lon2"), F.trim("stop_name").alias("station_name")
+    )
 
 
 def train_calls(stop_times: DataFrame, resolved_stops: DataFrame, trains: DataFrame) -> DataFrame:
@@ -36,9 +40,6 @@ def train_calls(stop_times: DataFrame, resolved_stops: DataFrame, trains: DataFr
 
     Calls without a usable place, a whole-number sequence or a readable time are left out.
     """
-    places = resolved_stops.filter(point_in_range("stop_lat", "stop_lon")).select(
-        "feed_id", "stop_id", F.round("stop_lat", 2).alias("lat2"), F.round("stop_lon", 2).alias("lon2"), F.trim("stop_name").alias("station_name")
-    )
     seconds = lambda first, second: F.round(clock_minutes(first, second) * 60).cast("int")
     return (
         stop_times.join(trains, list(TRIP), "left_semi")
@@ -50,7 +51,7 @@ def train_calls(stop_times: DataFrame, resolved_stops: DataFrame, trains: DataFr
             seconds("arrival_time", "departure_time").alias("comes"),
         )
         .filter("seq IS NOT NULL AND (leaves IS NOT NULL OR comes IS NOT NULL)")
-        .join(places, ["feed_id", "stop_id"])
+        .join(stop_places(resolved_stops), ["feed_id", "stop_id"])
         .drop("stop_id")
     )
 
