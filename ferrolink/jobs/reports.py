@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ferrolink.jobs import star as star_jobs
 from ferrolink.jobs import transport as transport_jobs
-from ferrolink.plans import analysis, catalog, gtfs, quality
+from ferrolink.plans import analysis, catalog, flights, gtfs, quality, stations, timetable
 from ferrolink.plans import transport_mart as tm
 from ferrolink.session import materialize, run_folder
 from ferrolink.sinks import files
@@ -155,6 +155,41 @@ def critical_links(spark: SparkSession, tables_dir: str) -> DataFrame:
     return network.critical_links(network.rail_links(t.stop_times, gtfs.resolve_parent_stops(t.stops), trains))
 
 
+def timed_trains(t: Tables) -> DataFrame:
+    canonical = gtfs.canonical_trips(t.routes, t.trips, t.stop_times, t.stops, t.catalog, keep=timetable.TIMES)
+    return timetable.timed_trains(canonical, t.trips)
+
+
+def trains_under_way(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The most trains under way at the same moment, per country and calendar day."""
+    t = Tables(spark, tables_dir)
+    return timetable.trains_under_way(timed_trains(t), t.calendar, t.calendar_dates)
+
+
+def service_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The longest time without a departure, per pair of places and service day."""
+    t = Tables(spark, tables_dir)
+    return timetable.service_gaps(timed_trains(t), t.calendar, t.calendar_dates)
+
+
+def nearest_stations(spark: SparkSession, tables_dir: str, k: int = stations.NEAREST) -> DataFrame:
+    """The nearest railway stations of every airport."""
+    t = Tables(spark, tables_dir)
+    trains = gtfs.train_trips(t.routes, t.trips, t.routes.select("feed_id").distinct())
+    found = stations.rail_stations(t.stop_times, gtfs.resolve_parent_stops(t.stops), trains)
+    return stations.nearest_stations(flights.airport_reference(t.airports), found, k)
+
+
+def similar_station_names(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Station names of different feeds that are nearly the same."""
+    return stations.similar_station_names(gtfs.resolve_parent_stops(Tables(spark, tables_dir).stops))
+
+
+def trip_cube(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trips, distance and CO2 at every level of mode, country and label."""
+    return analysis.trip_cube(transport_jobs.filtered_trips(spark, tables_dir))
+
+
 def stop_country_imputation(spark: SparkSession, tables_dir: str) -> DataFrame:
     from ferrolink.plans import learning
 

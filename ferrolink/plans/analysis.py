@@ -208,3 +208,17 @@ def operator_night_share(segments: DataFrame) -> DataFrame:
         F.count_if(F.coalesce(F.col("is_night"), F.lit(False))).alias("night_segments"),
     )
     return agg.withColumn("night_share", F.round(F.col("night_segments") / F.col("segments"), 4))
+
+
+def trip_cube(trips: DataFrame) -> DataFrame:
+    """Trips, distance and CO2 for every choice of mode, country and label, up to the grand total.
+
+    A dimension that a row does not tell apart is null, and its flag (``all_modes``,
+    ``all_countries``, ``all_labels``) is true, so a total is no missing value. Trips are added
+    up once by all three before the totals are made.
+    """
+    flags = {"transport_type": "all_modes", "departure_country": "all_countries", "specificite": "all_labels"}
+    sums = ("trips", "distance_km", "co2_kg")
+    single = trips.groupBy(*flags).agg(F.count(F.lit(1)).alias("trips"), *[F.sum(c).alias(c) for c in sums[1:]])
+    totals = single.cube(*flags).agg(*[(F.grouping(c) == 1).alias(flag) for c, flag in flags.items()], *[F.sum(c).alias(c) for c in sums])
+    return totals.select(*flags, *flags.values(), *sums)

@@ -8,6 +8,7 @@ once per stop call.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -247,9 +248,12 @@ def canonical_trips(
     catalog: DataFrame,
     accepted: DataFrame | None = None,
     force_night: bool | Column = False,
+    keep: Sequence[str] = (),
 ) -> DataFrame:
     """Origin-destination trips of every accepted feed.
 
+    ``keep`` names columns of ``trip_endpoints`` to carry along, such as times.
+
     Where ``force_night`` holds (a condition on ``feed_id``, or for all feeds) every
     train is a night train, as those of workbook feeds are.
     """
@@ -261,7 +265,7 @@ def canonical_trips(
     # Written once: they first sort out the calls of buses, trams and the like, then get the ends.
     base_trips = materialize(kept_trips, "rail_air_trips")
     ends = trip_endpoints(stop_times.join(base_trips, ["feed_id", "trip_id"], "left_semi")).select(
-        "feed_id", "trip_id", "departure_stop_id", "arrival_stop_id"
+        "feed_id", "trip_id", "departure_stop_id", "arrival_stop_id", *keep
     )
     resolved = resolve_parent_stops(stops)
     countries = feed_countries(catalog)
@@ -294,4 +298,5 @@ def canonical_trips(
         "arrival_lat",
         "arrival_lon",
         country_or_default("_arrival_country", fc).alias("arrival_country"),
+        *keep,
     )

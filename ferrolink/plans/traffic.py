@@ -16,6 +16,8 @@ WEEKDAYS = ("monday", "tuesday", "wednesday", "thursday", "friday", "saturday",
 AIRPORT_REACH_KM = 50.0
 # A little less than the kilometres of one degree of latitude, so that cells never miss a stop.
 DEGREE_KM = 111.0
+# Widths of search cells; each divides the full circle.
+CELL_DEGREES = (1, 2, 4, 8, 20, 40, 90, 180)
 
 
 def service_days(calendar: DataFrame, calendar_dates: DataFrame) -> DataFrame:
@@ -45,6 +47,27 @@ def service_days(calendar: DataFrame, calendar_dates: DataFrame) -> DataFrame:
     return weekly.join(removed, ["feed_id", "service_id", "day"], "left_anti").union(added).distinct()
 
 
+def trip_services(trips: DataFrame) -> DataFrame:
+    """``services`` of each trip, over all its rows."""
+    return trips.groupBy("feed_id", "trip_id").agg(F.array_sort(F.collect_set("service_id")).alias("services"))
+
+
+def on_days(rows: DataFrame, calendar: DataFrame, calendar_dates: DataFrame) -> DataFrame:
+    """``rows`` (with ``feed_id`` and ``services``) once for each ``day`` on which one of their services runs.
+
+    Days are looked up for each set of services, not for each train.
+    """
+    days = (
+        rows.select("feed_id", "services")
+        .distinct()
+        .withColumn("service_id", F.explode("services"))
+        .join(service_days(calendar, calendar_dates), ["feed_id", "service_id"])
+        .select("feed_id", "services", "day")
+        .distinct()
+    )
+    return rows.join(days, ["feed_id", "services"])
+
+
 def daily_rail_air_traffic(
     canonical: DataFrame, trips: DataFrame, calendar: DataFrame, calendar_dates: DataFrame, flights: DataFrame
 ) -> DataFrame:
@@ -54,23 +77,13 @@ def daily_rail_air_traffic(
     with ``filed_off_block_time``. Trains with the same services are counted before
     the days come in, so a long timetable is not multiplied by its days.
     """
-    services = trips.groupBy("feed_id", "trip_id").agg(F.array_sort(F.collect_set("service_id")).alias("services"))
     trains = (
         canonical.filter(F.col("transport_type") == TRAIN)
-        .join(services, ["feed_id", "trip_id"])
+        .join(trip_services(trips), ["feed_id", "trip_id"])
         .groupBy("feed_id", "services", "departure_country")
         .agg(F.count(F.lit(1)).alias("trains"), F.count_if("is_night").alias("night_trains"))
     )
-    # A train with several services runs once on a day that more than one of them has.
-    days = (
-        trains.select("feed_id", "services")
-        .distinct()
-        .withColumn("service_id", F.explode("services"))
-        .join(service_days(calendar, calendar_dates), ["feed_id", "service_id"])
-        .select("feed_id", "services", "day")
-        .distinct()
-    )
-    by_train = trains.join(days, ["feed_id", "services"]).select("day", "departure_country", "trains", "night_trains", F.lit(0).alias("flights"))
+    by_train = on_days(trains, calendar, calendar_dates).select("day", "departure_country", "trains", "night_trains", F.lit(0).alias("flights"))
     by_flight = flights.select(
         utc_day("filed_off_block_time").alias("day"), "departure_country", F.lit(0).alias("trains"), F.lit(0).alias("night_trains"), F.lit(1).alias("flights")
     )
@@ -91,17 +104,20 @@ def clock_minutes(first: str, second: str) -> Column:
 def within_reach(points: DataFrame, lat: str, lon: str, centres: DataFrame, reach_km: float = AIRPORT_REACH_KM) -> DataFrame:
     """``points`` with every one of ``centres`` (``lat``, ``lon``) that lies within reach.
 
-    Centres are put into all cells of one degree that their surroundings touch, so each
-    point only meets the centres of its own cell. Cells go on across the date line.
+    Centres are put into all cells that their surroundings touch, so each point only meets
+    the centres of its own cell. Cells are a degree wide, or as wide as the reach if that is
+    more, and go on across the date line. Surroundings that hold a pole touch all longitudes.
     """
+    width = next(w for w in CELL_DEGREES if w >= reach_km / DEGREE_KM or w == CELL_DEGREES[-1])
     lat_reach = F.lit(reach_km / DEGREE_KM)
-    lon_reach = F.least(lat_reach / F.greatest(F.cos(F.radians(F.abs("lat") + lat_reach)), F.lit(0.01)), F.lit(180.0))
-    span = lambda c, reach: F.sequence(F.floor(F.col(c) - reach), F.floor(F.col(c) + reach))
-    around = lambda cell: F.pmod(cell, F.lit(360))
+    pole = F.abs("lat") + lat_reach >= 89
+    lon_reach = F.when(pole, 180.0).otherwise(F.least(F.degrees(F.asin(F.least(F.sin(F.radians(lat_reach)) / F.cos(F.radians("lat")), F.lit(1.0)))) * 1.01, F.lit(180.0)))
+    span = lambda c, reach: F.sequence(F.floor((F.col(c) - reach) / width), F.floor((F.col(c) + reach) / width))
+    around = lambda cell: F.pmod(cell, F.lit(360 // width))
     spread = centres.withColumn("cell_lat", F.explode(span("lat", lat_reach))).withColumn(
         "cell_lon", F.explode(F.array_distinct(F.transform(span("lon", lon_reach), around)))
     )
-    placed = points.withColumn("cell_lat", F.floor(lat)).withColumn("cell_lon", around(F.floor(lon)))
+    placed = points.withColumn("cell_lat", F.floor(F.col(lat) / width)).withColumn("cell_lon", around(F.floor(F.col(lon) / width)))
     near = haversine_km(lat, lon, "lat", "lon") <= reach_km
     return placed.join(spread, ["cell_lat", "cell_lon"]).filter(near).drop("cell_lat", "cell_lon")
 
