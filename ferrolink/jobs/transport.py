@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ferrolink.plans import flights as fl
-from ferrolink.plans import choices, gtfs, reach, traffic
+from ferrolink.plans import choices, gtfs, reach, route_sketches, traffic
 from ferrolink.plans import transport_mart as tm
 from ferrolink.plans import transport_queries as tq
 from ferrolink.session import materialize, run_folder
@@ -185,3 +186,14 @@ def rail_air_choices(spark: SparkSession, tables_dir: str, day: dt.date = SERVIC
     calls = choices.with_co2_rate(day_calls(t, day), t.routes, t.trips)
     air = fl.flight_list_trips(t.flight_list, fl.airport_reference(t.airports), keep=("filed_off_block_time", "actual_arrival_time"))
     return choices.rail_air_choices(calls, choices.flights_on(air, day), origin)
+
+
+def air_route_counts(
+    spark: SparkSession, tables_dir: str, spans: Sequence[tuple[dt.date, dt.date]] | None = None, store: str | None = None
+) -> DataFrame:
+    """Estimated distinct air routes per span of days and country, from daily summaries in ``store``."""
+    t = Tables(spark, tables_dir)
+    store = store or run_folder(spark, "route_sketches")
+    air = fl.flight_list_trips(t.flight_list, fl.airport_reference(t.airports), keep=("filed_off_block_time",))
+    route_sketches.store_days(air, store)
+    return route_sketches.distinct_routes(route_sketches.read_days(spark, store), spans)
