@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ferrolink.plans import flights as fl
-from ferrolink.plans import choices, gtfs, reach, route_sketches, traffic
+from ferrolink.plans import choices, gtfs, merging, reach, route_sketches, traffic
 from ferrolink.plans import transport_mart as tm
 from ferrolink.plans import transport_queries as tq
 from ferrolink.session import materialize, run_folder
@@ -197,3 +198,46 @@ def air_route_counts(
     air = fl.flight_list_trips(t.flight_list, fl.airport_reference(t.airports), keep=("filed_off_block_time",))
     route_sketches.store_days(air, store)
     return route_sketches.distinct_routes(route_sketches.read_days(spark, store), spans)
+
+
+@dataclass
+class InternationalTrains:
+    """The timetables of international trains, as several railways publish them."""
+
+    stop_times: DataFrame
+    resolved_stops: DataFrame
+    trains: DataFrame
+    days: DataFrame
+
+    @classmethod
+    def read(cls, t: Tables) -> InternationalTrains:
+        routes, stop_times, stops, trips = t.text("intl_routes"), t.text("intl_stop_times"), t.text("intl_stops"), t.raw("intl_trips")
+        accepted = gtfs.feed_list(gtfs.core_feeds(routes, trips, stop_times, stops))
+        days = materialize(merging.running_days(trips), "running_days")
+        trains = gtfs.train_trips(routes, trips, accepted)
+        return cls(stop_times, gtfs.resolve_parent_stops(stops), materialize(trains, "international_trains"), days)
+
+    def calls(self) -> DataFrame:
+        return merging.located_calls(self.stop_times, self.resolved_stops, self.trains)
+
+
+def merged_timetable(spark: SparkSession, tables_dir: str, out_root: str | None = None) -> DataFrame:
+    """Which publications of international trains are the same train.
+
+    The merged timetable, with each train once, is written to ``trains`` and ``calls`` under
+    ``out_root``.
+    """
+    out = out_root or run_folder(spark, "merged_timetable")
+    given = InternationalTrains.read(Tables(spark, tables_dir))
+    publications = materialize(merging.same_trains(given.calls(), given.days), "publications")
+    trains, calls = merging.merged_timetable(publications, given.calls(), given.days)
+    trains.write.mode("overwrite").parquet(f"{out}/trains")
+    calls.write.mode("overwrite").parquet(f"{out}/calls")
+    return publications
+
+
+def border_crossings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trains over each border, with those of several railways counted once."""
+    given = InternationalTrains.read(Tables(spark, tables_dir))
+    publications = materialize(merging.same_trains(given.calls(), given.days), "publications")
+    return merging.border_crossings(given.stop_times, given.resolved_stops, given.trains, given.days, publications)
