@@ -72,3 +72,35 @@ def test_many_equal_edits_do_not_hide_each_other(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     found = dc.find_leaks(docs, spark.createDataFrame([("a", " ".join(item))], "item_id string, text string"))
     assert found.filter("size(leaks) = 1").count() == 21
+
+
+def test_same_as_aligning_every_text_with_every_item():
+    rng = random.Random(5)
+    vocabulary = [f"w{i}" for i in range(60)] + ["the", "of"] * 15
+    items = [rng.choices(vocabulary, k=rng.randrange(13, 45)) for _ in range(12)]
+    block = dc.item_block([(str(i), " ".join(w)) for i, w in enumerate(items)], dc.MIN_SIMILARITY)
+    found_edited = 0
+    for n in range(240):
+        copy, step, kind = list(items[n % 12]), rng.choice([2, 3, 4, 5]), n % 4
+        if kind == 0:
+            copy[step - 1 :: step] = ["x"] * len(copy[step - 1 :: step])
+        elif kind == 1:
+            copy = [w for i, word in enumerate(copy) for w in ([word, "new"] if i % step == step - 1 else [word])]
+        elif kind == 2:
+            del copy[step - 1 :: step]
+        text = rng.choices(vocabulary, k=rng.randrange(80)) + copy + rng.choices(vocabulary, k=rng.randrange(80))
+        numbers = np.array([block.numbers.get(w.encode(), 0) for w in text])
+        want = {str(i): share for i, words in enumerate(block.words) if (share := dc.align(words, numbers)[0]) >= dc.MIN_SIMILARITY}
+        got = {leak["item_id"]: leak["similarity"] for leak in dc.leaks_in(" ".join(text), block)}
+        assert got == want
+        found_edited += kind < 3 and bool(want)
+    assert found_edited > 100
+
+
+def test_short_items_and_scripts_without_spaces():
+    items = [("france", "What is the capital of France?"), ("zh", "法国的首都是哪里？"), ("few", "Yes or no?")]
+    block = dc.item_block(items, dc.MIN_SIMILARITY)
+    found = lambda text: [leak["item_id"] for leak in dc.leaks_in(text, block)]
+    assert found("Tell me: what is the capital of Peru?") == [] and found("yes or no") == []
+    assert found("Quiz. What is the capital of France? Paris") == ["france"]
+    assert found("问题：法国的首都是哪里？巴黎。") == ["zh"] and found("德国的首都是哪里？") == []
