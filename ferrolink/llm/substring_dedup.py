@@ -26,7 +26,7 @@ from ferrolink.session import materialize
 
 #: A clause ends with a line or with a word that ends in one of these.
 CLAUSE_ENDS = np.array([ord(c) for c in ".!?,;:|"], dtype=np.uint32)
-#: Shorter clauses have no digest of their own: they go with the clauses around them.
+#: Shorter clauses are one piece with the clause behind them, the last one of a line with the one before.
 MIN_UNIT_WORDS = 3
 #: Repeated runs of fewer words stay, unless they are whole lines.
 MIN_RUN_WORDS = 25
@@ -71,6 +71,15 @@ def sample_starts(words: np.ndarray) -> np.ndarray:
     return np.flatnonzero(_sliding(np.maximum, least, width) == pairs)
 
 
+def clause_starts(new_line: np.ndarray, new_clause: np.ndarray) -> np.ndarray:
+    """Words at which clauses start. Only a line that is short as a whole has a short clause."""
+    starts = np.flatnonzero(new_clause)
+    short = np.diff(starts, append=new_clause.size) < MIN_UNIT_WORDS
+    opens = new_line[starts]
+    closes = np.append(opens[1:], True)
+    return starts[opens | ~(np.append(False, short[:-1]) | (short & closes))]
+
+
 @dataclass(frozen=True)
 class Pieces:
     """Words of a text and the pieces they form; places of pieces count in words."""
@@ -104,7 +113,7 @@ def pieces(text: str) -> Pieces | None:
     breaks = np.flatnonzero(codes == ord("\n"))
     new_line = np.diff(np.searchsorted(breaks, starts), prepend=-1) > 0
     new_clause = new_line | np.append(True, np.isin(codes[ends[:-1] - 1], CLAUSE_ENDS))
-    lines, clauses, samples = np.flatnonzero(new_line), np.flatnonzero(new_clause), sample_starts(words)
+    lines, clauses, samples = np.flatnonzero(new_line), clause_starts(new_line, new_clause), sample_starts(words)
     long_enough = np.diff(clauses, append=words.size) >= MIN_UNIT_WORDS
     sums = np.zeros(samples.size, dtype=np.uint64)
     for i in range(MIN_RUN_WORDS):
@@ -123,8 +132,8 @@ def repeated_spans(text: str, had_before: np.ndarray, min_run_words: int = MIN_R
     """Character spans of ``text`` to remove, in order.
 
     A piece is repeated if its digest is in ``had_before`` or came up earlier in
-    the text. Clauses without a digest join a run only between repeated words; as
-    lines of their own they stand for themselves.
+    the text. Every word that goes is part of a repeated piece; what stands between
+    two of them stays.
     """
     p = pieces(text)
     if p is None:
@@ -140,13 +149,7 @@ def repeated_spans(text: str, had_before: np.ndarray, min_run_words: int = MIN_R
     repeated = whole_lines | np.repeat(_had(p.clause_digests, had_before, p.clauses), clause_sizes) | (sampled.cumsum()[:-1] > 0)
     if not repeated.any():
         return []
-    is_line = np.isin(p.clauses, p.lines) & np.isin(p.clauses + clause_sizes, np.append(p.lines, n))
-    decided = np.flatnonzero(repeated | np.repeat((p.clause_digests != 0) | is_line, clause_sizes))
-    after = np.searchsorted(decided, np.arange(n))
-    before = np.searchsorted(decided, np.arange(n), side="right") - 1
-    known = np.concatenate([[False], repeated[decided], [False]])
-    joined = known[before + 1] & known[after + 1]
-    edges = np.flatnonzero(np.diff(joined, prepend=False, append=False))
+    edges = np.flatnonzero(np.diff(repeated, prepend=False, append=False))
     gone = whole_lines.copy()
     for a, b in zip(edges[::2], edges[1::2], strict=True):
         if b - a >= min_run_words:
@@ -205,7 +208,6 @@ def remove_repeated_passages(
         .agg(F.collect_set("digest").alias("__digests"))
     )
 
-    @F.pandas_udf("text string, removed array<struct<start: bigint, end: bigint>>")
     def cut(texts: pd.Series, had: pd.Series) -> pd.DataFrame:
         left, removed = [], []
         for text, digests in zip(texts, had, strict=True):
@@ -217,6 +219,8 @@ def remove_repeated_passages(
             removed.append([{"start": a, "end": b} for a, b in spans])
         return pd.DataFrame({"text": left, "removed": removed})
 
+    # Called non-deterministic, it runs once a row, even where a later filter asks for its result too.
+    cut = F.pandas_udf(cut, "text string, removed array<struct<start: bigint, end: bigint>>").asNondeterministic()
     joined = docs.join(had_before, docs[id_col].cast("long") == F.col("__id"), "left")
     return joined.withColumn("__cut", cut(F.col(text_col), F.col("__digests"))).select(
         *(F.col("__cut.text").alias(c) if c == text_col else docs[c] for c in docs.columns if c != "removed"), "__cut.removed"

@@ -101,3 +101,46 @@ def test_lines_match_a_plain_set_of_lines():
             at = b
         assert (left + text[at:]).split("\n") == want or (left + text[at:]).rstrip("\n").split("\n") == (want or [""])
         met |= set(sd.pieces(text).digests().tolist())
+
+
+def test_what_stands_between_repeated_clauses_stays():
+    rng = random.Random(6)
+    first, second = (", ".join(" ".join(words(rng, 7)) for _ in range(5)) for _ in range(2))
+    met = sd.pieces(f"{first}, {second}.").digests()
+    text = f"{first}, Maria Lopez, {second}."
+    left, at = "", 0
+    for a, b in sd.repeated_spans(text, met):
+        left, at = left + text[at:a], b
+    assert "Maria Lopez," in left + text[at:] and len((left + text[at:]).split()) < 20
+
+
+def test_every_removed_word_stands_earlier(spark):
+    """Looks for three words around each removed one, or its line, in the texts before it."""
+    rng = random.Random(8)
+    pool = [sentence(rng, rng.randrange(1, 12)).replace(".", rng.choice([",", ".", ""])) for _ in range(80)]
+    docs = []
+    for _ in range(300):
+        start, size = rng.randrange(60), rng.randrange(20)
+        parts = [x for p in pool[start : start + size] for x in ([p] if rng.random() < 0.8 else [p, f"own{rng.randrange(10**9)},"])]
+        docs.append("".join(x + rng.choice([" ", " ", " ", "\n"]) for x in parts))
+    found = sd.remove_repeated_passages(spark.createDataFrame(list(enumerate(docs)), "doc_id int, text string")).collect()
+    near, lines, removed = set(), set(), 0
+    for r in sorted(found, key=lambda r: r.doc_id):
+        gone = [(s.start, s.end) for s in r.removed]
+        place, all_words = 0, []
+        for line in docs[r.doc_id].split("\n"):
+            at = place
+            for w in line.split():
+                at = docs[r.doc_id].index(w, at)
+                all_words.append((w.lower(), " ".join(line.lower().split()), any(a <= at < b for a, b in gone)))
+                at += len(w)
+            place += len(line) + 1
+        plain_words = [w for w, _, _ in all_words]
+        for i, (_, line, is_gone) in enumerate(all_words):
+            if is_gone:
+                removed += 1
+                assert line in lines or any(tuple(plain_words[j : j + 3]) in near for j in range(max(i - 2, 0), i + 1))
+            near.add(tuple(plain_words[max(i - 2, 0) : i + 1]))
+            if i + 1 == len(all_words) or all_words[i + 1][1] != line:
+                lines.add(line)
+    assert removed > 1000
