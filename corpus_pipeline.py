@@ -24,9 +24,13 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cuts passages that an earlier document has; every document stays."""
+    """Cuts passages that an earlier document has, and drops documents whose rest fails the base rule."""
     cut = substring_dedup.remove_repeated_passages(docs)
-    return cut.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType)).select(*docs.columns)
+    shortened = F.size("removed") > 0
+    # Only texts that lost something are measured again.
+    judged = quality_rules.measure(cut.withColumn("__rest", F.when(shortened, F.col("text"))), "__rest")
+    left = judged.filter(~shortened | ~F.col("base_failed"))
+    return left.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType)).select(*docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
