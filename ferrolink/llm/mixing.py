@@ -5,17 +5,25 @@ size. Blocks are then scheduled like proportionate-fair tasks: block ``k`` of a
 source with weight ``w`` may not come before slot ``floor(k / w)`` and must come
 before ``ceil((k + 1) / w)``, and every slot takes the released block with the
 earliest deadline. After any number of slots each source so is less than one
-block away from its share, which is rounded to whole slots of a period.
+block away from its share.
 
-The pattern repeats after a fixed number of slots. Only that pattern is worked out
-up front; documents look up their slot in it by column expressions.
+The pattern repeats after a period in which every share is a whole number of slots.
+Only that pattern is worked out up front; documents look up their slot in it by
+column expressions. Shares that no short period fits are rounded to the nearest slot.
+
+A source that has less text than its share asks for comes round again, but only so
+often. What it then lacks goes to the other sources, and its blocks are spread
+evenly over the whole mix.
 """
 
 from __future__ import annotations
 
+import bisect
 import heapq
 import json
+import math
 from collections.abc import Mapping
+from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import Window as W
@@ -23,23 +31,36 @@ from pyspark.sql import functions as F
 
 from ferrolink.session import materialize
 
-#: Slots after which the pattern repeats, at least; weights are multiples of one slot in it.
+#: Slots after which the pattern repeats, at least.
 PERIOD = 10_000
 #: With many sources the period has so many slots for each, so lifting the smallest to one slot costs the others 1% at most.
 SLOTS_PER_SOURCE = 100
 #: Characters of a block.
 BLOCK_CHARS = 100_000
-#: Parts into which each source is cut for running totals.
-PARTS = 1024
+#: Parts into which each source is cut for running totals; of a source of 30 TB one has half a GB.
+PARTS = 1 << 16
+#: How often a document is used at most. Up to about four times, repeated text teaches a model nearly as much as new text.
+MAX_EPOCHS = 4
 #: Default weights are the sources' sizes to this power, which lifts small sources.
 SIZE_POWER = 0.7
 
 
+def period_of(weights: Mapping[str, float]) -> int:
+    """A period in which all shares are whole slots, or the least period if there is no short one."""
+    least = max(PERIOD, SLOTS_PER_SOURCE * len(weights))
+    total, common = sum(weights.values()), 1
+    for w in weights.values():
+        common = math.lcm(common, Fraction(w / total).limit_denominator(least).denominator)
+        if common > least:
+            return least
+    return -(-least // common) * common
+
+
 def quotas(weights: Mapping[str, float], period: int | None = None) -> dict[str, int]:
     """Whole slots per source in one period, nearest to the weights; one where that would be none."""
-    period = period or max(PERIOD, SLOTS_PER_SOURCE * len(weights))
-    if len(weights) > period or any(w <= 0 for w in weights.values()):
-        raise ValueError(f"weights must be positive, for {period} sources at most")
+    if any(w <= 0 for w in weights.values()):
+        raise ValueError("weights must be positive")
+    period = period or period_of(weights)
     shared = dict(weights)
     while True:
         total, spare = sum(shared.values()), period - len(weights) + len(shared)
@@ -72,17 +93,24 @@ def fair_pattern(slots: Mapping[str, int]) -> dict[str, list[int]]:
     return taken
 
 
-def _plan(sizes: Mapping[str, int], weights: Mapping[str, float] | None, block_chars: int) -> list[dict]:
-    """Per source its blocks, its pattern and how often its documents come round."""
+def _plan(sizes: Mapping[str, int], weights: Mapping[str, float] | None, block_chars: int, max_epochs: int) -> list[dict]:
+    """Per source its blocks, its pattern, and how many slots it has in the mix and uses."""
     blocks = {s: max(1, -(-n // block_chars)) for s, n in sizes.items()}
     if weights is None:
         weights = {s: n**SIZE_POWER for s, n in blocks.items()}
-    slots = quotas({s: weights[s] for s in sizes})
+    longest = max(blocks, key=lambda s: blocks[s] / weights[s])
+    # A source that would be used too often gets no larger share than it can fill.
+    full = blocks[longest] / weights[longest]
+    slots = quotas({s: weights[s] * min(1.0, max_epochs * n / (weights[s] * full)) for s, n in blocks.items()})
     pattern, period = fair_pattern(slots), sum(slots.values())
     # The mix ends when the source that lasts longest has come to its last block.
     end = 1 + max((n - 1) // slots[s] * period + pattern[s][(n - 1) % slots[s]] for s, n in blocks.items())
-    rounds = {s: -(-(end // period + 1) * slots[s] // blocks[s]) for s in sizes}
-    return [{"mixed": s, "blocks": blocks[s], "rounds": rounds[s], "pattern": pattern[s], "__period": period, "end": end} for s in sorted(sizes)]
+    plan = []
+    for s, n in sorted(blocks.items()):
+        offered = end // period * slots[s] + bisect.bisect_left(pattern[s], end % period)
+        used = min(offered, max_epochs * n)
+        plan.append({"mixed": s, "blocks": n, "offered": offered, "used": used, "pattern": pattern[s], "__period": period})
+    return plan
 
 
 def mix_sources(
@@ -92,12 +120,14 @@ def mix_sources(
     id_col: str = "doc_id",
     size: Column | None = None,
     block_chars: int = BLOCK_CHARS,
+    max_epochs: int = MAX_EPOCHS,
 ) -> DataFrame:
     """``docs`` with ``slot``, the place of the row's block in the mix, and ``epoch``.
 
     Every row is used at least once. A source that the target weights ask more of
-    than it has comes round again: its rows are repeated with the next ``epoch``.
-    A slot holds one block of one source; reading by ``slot`` gives the mix.
+    than it has comes round again: its rows are repeated with the next ``epoch``,
+    ``max_epochs`` times in all at most. A slot holds one block of one source, or
+    nothing where a source has no more to give; reading by ``slot`` gives the mix.
 
     ``weights`` names each source's share and must cover all sources; by default
     small sources are lifted (see ``SIZE_POWER``). ``size`` measures a row, by
@@ -117,8 +147,8 @@ def mix_sources(
     plan = docs.sparkSession.range(1).select(
         F.inline(
             F.from_json(
-                F.lit(json.dumps(_plan(sizes, weights, block_chars))),
-                "array<struct<mixed: string, blocks: bigint, rounds: bigint, pattern: array<int>, __period: bigint, end: bigint>>",
+                F.lit(json.dumps(_plan(sizes, weights, block_chars, max_epochs))),
+                "array<struct<mixed: string, blocks: bigint, offered: bigint, used: bigint, pattern: array<int>, __period: bigint>>",
             )
         )
     )
@@ -130,8 +160,11 @@ def mix_sources(
         rows.join(before, ["__source", "__part"])
         .withColumn("__start", start)
         .join(F.broadcast(plan), F.col("__source") == F.col("mixed"))
-        .withColumn("epoch", F.explode(F.expr("sequence(0, CAST(rounds AS INT) - 1)")))
+        .withColumn("epoch", F.explode(F.expr("sequence(0, CAST((used - 1) div blocks AS INT))")))
         .withColumn("__block", F.col("epoch") * F.col("blocks") + F.least(F.expr(f"__start div {block_chars}"), F.col("blocks") - 1))
-        .withColumn("slot", F.expr("__block div size(pattern) * __period + pattern[CAST(__block % size(pattern) AS INT)]"))
+        .filter("__block < used")
+        # Where a source has more slots than blocks, each block takes the middle one of its stretch of them.
+        .withColumn("__turn", F.expr("CAST(2 * __block + 1 AS DECIMAL(19, 0)) * CAST(offered AS DECIMAL(18, 0)) div (2 * used)"))
+        .withColumn("slot", F.expr("__turn div size(pattern) * __period + pattern[CAST(__turn % size(pattern) AS INT)]"))
     )
-    return placed.filter("slot < end").select(*docs.drop("slot", "epoch").columns, "epoch", "slot")
+    return placed.select(*docs.drop("slot", "epoch").columns, "epoch", "slot")
