@@ -4,12 +4,14 @@ Texts are cut into pre-tokens by the vocabulary's own rule. The distinct
 pre-tokens that a task has not met yet are merged together: their bytes lie
 behind each other in one array, and every step applies to each pre-token its
 lowest-ranked pair, all pre-tokens at once. What is left of a pre-token is its
-number of tokens. Nothing is shuffled; a task holds one batch of texts and a
+number of tokens. In very long pre-tokens only the pairs beside a merge are looked up
+again, so the time grows with their length alone. Nothing is shuffled; a task holds one batch of texts and a
 bounded table of known pre-tokens.
 """
 
 from __future__ import annotations
 
+import heapq
 import json
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
@@ -27,6 +29,8 @@ PRETOKEN = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{
 NEWER = regex.compile(r"[^\u0000-\u0557\u2000-\u206f\u4e00-\u9fef]")
 #: Pre-tokens that a task remembers before it starts its table anew.
 KNOWN_PRETOKENS = 500_000
+#: Bytes from which a pre-token counts as very long.
+LONG_PRETOKEN = 1000
 NO_RANK = np.iinfo(np.int32).max
 
 
@@ -74,8 +78,66 @@ def read_merges(tokenizer_json: str) -> Merges:
     )
 
 
+def _every_second(follows: np.ndarray) -> np.ndarray:
+    """Places of pairs that merge where pairs overlap, as in "aaaa": every second one of a run.
+
+    ``follows`` tells which pairs start with the last symbol of the one before.
+    """
+    places = np.arange(follows.size)
+    return (places - np.maximum.accumulate(np.where(follows, 0, places))) % 2 == 0
+
+
+def long_merged_length(pretoken: bytes, merges: Merges) -> int:
+    """Number of symbols left of one pre-token after all merges.
+
+    Symbols are linked to their neighbours, and the places of each pair wait under
+    its rank. The lowest rank merges at all its places at once.
+    """
+    symbols = merges.byte_symbols[np.frombuffer(pretoken, dtype=np.uint8)]
+    after, before = np.arange(1, symbols.size + 1), np.arange(-1, symbols.size - 1)
+    after[-1:] = -1
+    by_rank = np.argsort(merges.ranks)
+    waiting: dict[int, list[np.ndarray]] = {}
+    ranks: list[int] = []
+
+    def look_up(places: np.ndarray) -> None:
+        places = places[after[places] >= 0]
+        keys = symbols[places] * merges.size + symbols[after[places]]
+        at = np.minimum(np.searchsorted(merges.keys, keys), merges.keys.size - 1)
+        known = merges.keys[at] == keys
+        places, rank = places[known], merges.ranks[at[known]]
+        order = np.argsort(rank, kind="stable")
+        found, starts = np.unique(rank[order], return_index=True)
+        for r, same in zip(found.tolist(), np.split(places[order], starts[1:]), strict=False):
+            if r not in waiting:
+                heapq.heappush(ranks, r)
+            waiting.setdefault(r, []).append(same)
+
+    look_up(np.arange(symbols.size))
+    while ranks:
+        rank = heapq.heappop(ranks)
+        places, merge = np.unique(np.concatenate(waiting.pop(rank))), by_rank[rank]
+        # A place may have changed since it was looked up; merged symbols are -1.
+        places = places[after[places] >= 0]
+        places = places[(symbols[places] >= 0) & (symbols[places] * merges.size + symbols[after[places]] == merges.keys[merge])]
+        places = places[_every_second(np.append(False, after[places[:-1]] == places[1:])[: places.size])]
+        right = after[places]
+        symbols[places], symbols[right] = merges.results[merge], -1
+        after[places] = after[right]
+        inner = places[after[places] >= 0]
+        before[after[inner]] = inner
+        left = before[places]
+        look_up(np.union1d(places, left[left >= 0]))
+    return int(np.count_nonzero(symbols >= 0))
+
+
 def merged_lengths(pretokens: list[bytes], merges: Merges) -> np.ndarray:
     """Number of symbols left of each pre-token after all merges."""
+    long = [i for i, p in enumerate(pretokens) if len(p) >= LONG_PRETOKEN]
+    if long:
+        counts = merged_lengths([b"" if len(p) >= LONG_PRETOKEN else p for p in pretokens], merges)
+        counts[long] = [long_merged_length(pretokens[i], merges) for i in long]
+        return counts
     owner = np.repeat(np.arange(len(pretokens)), [len(p) for p in pretokens])
     symbols = merges.byte_symbols[np.frombuffer(b"".join(pretokens), dtype=np.uint8)]
     counts = np.zeros(len(pretokens), dtype=np.int64)
@@ -90,10 +152,7 @@ def merged_lengths(pretokens: list[bytes], merges: Merges) -> np.ndarray:
         done = lowest == NO_RANK
         counts[owner[starts[done]]] = sizes[done]
         places = np.flatnonzero((rank != NO_RANK) & (rank == np.repeat(lowest, sizes)))
-        # In a run like "aaaa" the pairs overlap: every second one merges.
-        first = np.append(True, np.diff(places) != 1) if places.size else np.zeros(0, dtype=bool)
-        offset = np.arange(places.size) - np.maximum.accumulate(np.where(first, np.arange(places.size), 0))
-        places = places[offset % 2 == 0]
+        places = places[_every_second(np.append(False, np.diff(places) == 1)[: places.size])]
         symbols[places] = merges.results[at[places]]
         keep = np.repeat(~done, sizes)
         keep[places + 1] = False

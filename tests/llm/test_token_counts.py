@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import random
 import sys
+import time
 
 import pytest
 from tokenizers import Tokenizer, pre_tokenizers
@@ -40,6 +41,18 @@ def test_own_split_equals_the_library_where_it_is_used():
             assert [text[i:j] for _, (i, j) in split.pre_tokenize_str(text)] == tc.PRETOKEN.findall(text)
 
 
+def test_very_long_words_match_the_library(vocabulary):
+    rng = random.Random(5)
+    library, counter = Tokenizer.from_str(vocabulary), tc.Counter(tc.read_merges(vocabulary))
+    texts = ["a" * n for n in (999, 1000, 1001, 4097)] + ["=" * 5001, "ab" * 3000, "\n" * 3000, "the" * 70_000]
+    texts += ["".join(rng.choices(letters, k=n)) for letters in ("ab", "etaoinshr", "éаb日") for n in (1000, 1500, 20_000)]
+    texts.append("".join(rng.choices("etaoinshrdlucmfwypvbgkqjxz", range(26, 0, -1), k=1_000_000)))
+    started = time.monotonic()
+    got = counter.count(texts)
+    assert time.monotonic() - started < 60
+    assert got == [len(library.encode(t, add_special_tokens=False).ids) for t in texts]
+
+
 def test_other_kinds_of_vocabulary_are_refused():
     with pytest.raises(ValueError):
         tc.read_merges('{"model": {"type": "WordPiece"}, "pre_tokenizer": null, "normalizer": null}')
