@@ -9,7 +9,9 @@ from ferrolink.functions.geo import haversine_km, point_in_range
 from ferrolink.functions.text import blank_to_null, parse_int
 from ferrolink.functions.times import parse_yyyymmdd, utc_day
 from ferrolink.functions.transport import CO2_AIR_PER_KM, TRAIN
+from ferrolink.operators.keys import asc, with_dense_key
 from ferrolink.plans import gtfs
+from ferrolink.session import materialize
 
 WEEKDAYS = ("monday", "tuesday", "wednesday", "thursday", "friday", "saturday", "sunday")
 # Stops this near an airport serve the same travellers.
@@ -128,19 +130,68 @@ def stops_near_airports(stops: DataFrame, airports: DataFrame) -> DataFrame:
     return within_reach(placed, "stop_lat", "stop_lon", airports).select("feed_id", "stop_id", "code")
 
 
+def train_patterns(calls: DataFrame) -> DataFrame:
+    """Trains (``calls``: one sorted list for each) that visit the same areas at the same sequence numbers, counted as one row."""
+    visits = F.array_distinct(F.transform("calls", lambda c: F.struct(c["seq"].alias("seq"), c["area"].alias("area"))))
+    counted = calls.groupBy(visits.alias("visits")).agg(F.count(F.lit(1)).alias("trains"))
+    return materialize(counted.withColumn("pattern", F.monotonically_increasing_id()), "train_patterns")
+
+
+def linking_trains(patterns: DataFrame, areas: DataFrame) -> DataFrame:
+    """Number of trains that call near one airport and later near another.
+
+    A train does so exactly if its first call near the one comes before its last near the
+    other, so pairs of calls are not needed.
+    """
+    met = (
+        patterns.select("pattern", "trains", F.inline("visits"))
+        .join(areas, "area")
+        .select("pattern", "trains", "seq", F.explode("codes").alias("code"))
+        .groupBy("pattern", "trains", "code")
+        .agg(F.min("seq").alias("first_seq"), F.max("seq").alias("last_seq"))
+    )
+    airports = F.collect_list(F.struct("code", "first_seq", "last_seq")).alias("airports")
+    pairs = met.groupBy("pattern", "trains").agg(airports).select("trains", F.explode("airports").alias("a"), "airports").select("trains", "a", F.explode("airports").alias("b"))
+    return (
+        pairs.filter("a.first_seq < b.last_seq AND a.code != b.code")
+        .groupBy(F.col("a.code").alias("departure_code"), F.col("b.code").alias("arrival_code"))
+        .agg(F.sum("trains").alias("trains"))
+    )
+
+
+def fastest_rides(calls: DataFrame, areas: DataFrame) -> DataFrame:
+    """Least minutes by direct train between two airports' surroundings, first found between areas."""
+    rides = calls.select(F.explode("calls").alias("a"), "calls").select("a", F.explode("calls").alias("b")).filter("a.seq < b.seq AND b.comes >= a.leaves")
+    between = rides.groupBy(F.col("a.area").alias("from_area"), F.col("b.area").alias("to_area")).agg(F.min(F.col("b.comes") - F.col("a.leaves")).alias("minutes"))
+    side = lambda area, codes: areas.select(F.col("area").alias(area), F.col("codes").alias(codes))
+    return (
+        between.join(side("from_area", "from_codes"), "from_area")
+        .join(side("to_area", "to_codes"), "to_area")
+        .select("minutes", "to_codes", F.explode("from_codes").alias("departure_code"))
+        .select("minutes", "departure_code", F.explode("to_codes").alias("arrival_code"))
+        .groupBy("departure_code", "arrival_code")
+        .agg(F.min("minutes").alias("fastest_minutes"))
+    )
+
+
 def replaceable_flights(
     flights: DataFrame, routes: DataFrame, trips: DataFrame, stop_times: DataFrame, resolved_stops: DataFrame
 ) -> DataFrame:
     """Per air route its flights and CO2, and the direct trains between both surroundings.
 
-    Calls far from every airport are dropped before any two calls of a train meet.
+    Stops near the same airports form one area. Calls are compared by area, and only the
+    results for areas are carried over to their airports, so a call is never repeated for
+    every airport near it.
     """
     ends = [F.first(c).alias(c) for c in ("departure_lat", "departure_lon", "arrival_lat", "arrival_lon")]
-    air = flights.filter("departure_code != arrival_code").groupBy("departure_code", "arrival_code").agg(F.count(F.lit(1)).alias("flights"), *ends)
+    air = materialize(flights.filter("departure_code != arrival_code").groupBy("departure_code", "arrival_code").agg(F.count(F.lit(1)).alias("flights"), *ends), "air_routes")
     sides = [air.select(F.col(f"{s}_code").alias("code"), F.col(f"{s}_lat").alias("lat"), F.col(f"{s}_lon").alias("lon")) for s in ("departure", "arrival")]
     near = stops_near_airports(resolved_stops, sides[0].union(sides[1]).dropDuplicates(["code"]))
+    near = materialize(near.groupBy("feed_id", "stop_id").agg(F.array_sort(F.collect_set("code")).alias("codes")), "stops_near_airports")
+    areas = materialize(with_dense_key(near.select("codes").distinct(), "area", asc("codes")), "areas")
 
     trains = gtfs.unique_trips(trips).join(gtfs.route_modes(routes).filter(F.col("transport_type") == TRAIN), ["feed_id", "route_id"], "left_semi")
+    call = F.struct("seq", "area", "leaves", "comes")
     calls = (
         stop_times.select(
             "feed_id",
@@ -151,22 +202,18 @@ def replaceable_flights(
             clock_minutes("arrival_time", "departure_time").alias("comes"),
         )
         .filter("seq IS NOT NULL")
-        .join(near, ["feed_id", "stop_id"])
+        .join(near.join(areas, "codes").drop("codes"), ["feed_id", "stop_id"])
         .join(trains.select("feed_id", "trip_id"), ["feed_id", "trip_id"], "left_semi")
+        .groupBy("feed_id", "trip_id")
+        .agg(F.array_sort(F.collect_set(call)).alias("calls"))
+        .filter(F.size("calls") > 1)
     )
-    start = calls.select("feed_id", "trip_id", F.col("seq").alias("from_seq"), "leaves", F.col("code").alias("departure_code"))
-    end = calls.select("feed_id", "trip_id", F.col("seq").alias("to_seq"), "comes", F.col("code").alias("arrival_code"))
-    rides = (
-        start.join(end, ["feed_id", "trip_id"])
-        .filter("from_seq < to_seq AND departure_code != arrival_code")
-        .groupBy("departure_code", "arrival_code", "feed_id", "trip_id")
-        .agg(F.min(F.when(F.col("comes") >= F.col("leaves"), F.col("comes") - F.col("leaves"))).alias("minutes"))
-    )
-    linked = rides.groupBy("departure_code", "arrival_code").agg(F.count(F.lit(1)).alias("trains"), F.min("minutes").alias("fastest_minutes"))
+    calls = materialize(calls.select("calls"), "calls_near_airports")
     km = haversine_km("departure_lat", "departure_lon", "arrival_lat", "arrival_lon")
     return (
         air.withColumn("distance_km", km)
-        .join(linked, ["departure_code", "arrival_code"], "left")
+        .join(linking_trains(train_patterns(calls), areas), ["departure_code", "arrival_code"], "left")
+        .join(fastest_rides(calls, areas), ["departure_code", "arrival_code"], "left")
         .select(
             "departure_code",
             "arrival_code",

@@ -7,9 +7,11 @@ import os
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from ferrolink.jobs import star, transport
 from ferrolink.plans.segments import dedupe_reverse_segments
+from ferrolink.session import materialize
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "PythonUDF")
 
@@ -65,6 +67,13 @@ def test_stop_calls_are_never_shuffled_by_feed_alone(spark, data_root):
     assert not by_feed, by_feed
 
 
+def test_a_table_is_not_broadcast_because_its_files_are_small(spark):
+    """400,000 rows of repeated text: over 40 MB in memory, under 10 MB as Parquet."""
+    text = [F.lit(c * 40).alias(c) for c in "ab"]
+    rows = materialize(spark.range(400_000).select("id", *text), "repeated_text")
+    assert "BroadcastExchange" not in plan_text(rows.join(rows.select("id"), "id"))
+
+
 def test_reverse_dedupe_is_idempotent(spark, data_root):
     from ferrolink.plans import segments as sg
     from ferrolink.sources.tables import Tables
