@@ -9,7 +9,7 @@ from ferrolink.plans.gtfs import trip_endpoints
 from ferrolink.streaming.connections import run_connections
 from ferrolink.streaming.endpoints import run_endpoints
 from ferrolink.streaming.flights import flight_source, run_hourly_lag
-from ferrolink.streaming.silences import run_silences, silences
+from ferrolink.streaming.silences import NO_FLIGHT, run_silences, silences
 
 ST = "feed_id string, trip_id string, arrival_time string, departure_time string, stop_id string, stop_sequence string"
 
@@ -124,7 +124,12 @@ def test_silences_are_the_same_for_any_batches(spark, tmp_path):
     assert any(w[3] is None for w in want) and any(w[3] for w in want)
 
 
-def test_a_silence_needs_more_than_its_days():
+def test_a_silence_needs_more_than_its_days(spark):
     day = 86_400_000_000
-    assert silences([0, 7 * day, 14 * day + 1], 21 * day + 1) == {7 * day: 14 * day + 1}
-    assert silences([0], 7 * day + 1) == {0: None}
+
+    def found(times: list[int], now: int) -> dict:
+        flown = spark.createDataFrame([("A", "B", t) for t in times], "departure_code string, arrival_code string, flew long")
+        return {r.flew: None if r.ended == NO_FLIGHT else r.ended for r in silences(flown, now).filter("ended IS NOT NULL").collect()}
+
+    assert found([0, 7 * day, 14 * day + 1], 21 * day + 1) == {7 * day: 14 * day + 1}
+    assert found([0], 7 * day + 1) == {0: None}
