@@ -10,6 +10,8 @@ from ferrolink.plans.flights import flight_list_trips
 #: Rows that come this long after their flight still find all their connections.
 LATEST = "31 days"
 LEAST_WAIT, MOST_WAIT = "60 minutes", "240 minutes"
+#: Seconds of one stretch of departures. Flights only meet those of their own stretch.
+STRETCH = 3 * 3600
 
 
 def connections(arriving: DataFrame, leaving: DataFrame, airports_ref: DataFrame) -> DataFrame:
@@ -19,19 +21,27 @@ def connections(arriving: DataFrame, leaving: DataFrame, airports_ref: DataFrame
     come first. Streams forget a flight once no row can come any more that connects to it:
     an inbound flight four hours after its arrival, an outbound one an hour before its
     departure, each plus ``LATEST``.
+
+    Flights are held by airport and stretch of departure time. An inbound flight is held in
+    every stretch in which a connection may leave, an outbound one in its own alone, so a new
+    flight is compared with a few hours of its airport and each pair is still found once.
     """
+    stretch = lambda time: F.floor(F.unix_seconds(time) / STRETCH)
+    later = lambda wait: F.expr(f"arrived + INTERVAL {wait}")
     inbound = (
         flight_list_trips(arriving, airports_ref, keep=("actual_arrival_time",))
         .filter("actual_arrival_time IS NOT NULL")
         .select(F.col("flight_id").alias("inbound_id"), F.col("arrival_code").alias("airport"), F.col("actual_arrival_time").alias("arrived"))
         .withWatermark("arrived", LATEST)
+        .withColumn("stretch", F.explode(F.sequence(stretch(later(LEAST_WAIT)), stretch(later(MOST_WAIT)))))
     )
     outbound = (
         flight_list_trips(leaving, airports_ref, keep=("filed_off_block_time",))
         .select(F.col("flight_id").alias("outbound_id"), F.col("departure_code").alias("at"), F.col("filed_off_block_time").alias("leaves"))
         .withWatermark("leaves", LATEST)
+        .withColumn("leaves_in", stretch(F.col("leaves")))
     )
-    in_time = F.expr(f"at = airport AND leaves >= arrived + INTERVAL {LEAST_WAIT} AND leaves <= arrived + INTERVAL {MOST_WAIT}")
+    in_time = F.expr(f"at = airport AND leaves_in = stretch AND leaves >= arrived + INTERVAL {LEAST_WAIT} AND leaves <= arrived + INTERVAL {MOST_WAIT}")
     wait = (F.unix_micros("leaves") - F.unix_micros("arrived")) / 60e6
     return inbound.join(outbound, in_time).select("inbound_id", "outbound_id", "airport", wait.alias("wait_minutes"))
 

@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import datetime as dt
 import random
+import re
 
 from ferrolink.plans.gtfs import trip_endpoints
-from ferrolink.streaming.connections import run_connections
+from ferrolink.streaming.connections import connections, run_connections
 from ferrolink.streaming.endpoints import run_endpoints
 from ferrolink.streaming.flights import flight_source, run_hourly_lag
 from ferrolink.streaming.silences import NO_FLIGHT, run_silences, silences
@@ -106,6 +107,15 @@ def test_connections_are_found_once_in_any_order(spark, tmp_path):
     assert len(want) > 20
 
 
+def test_flights_only_meet_those_of_a_few_hours(spark):
+    at = lambda h, m=0: dt.datetime(2026, 3, 1, h, m)
+    rows = [(1, "LFPG", "EDDF", "AFR", "L2J", at(5), at(7), at(8)), (2, "EDDF", "LEMD", "AFR", "L2J", at(8), None, at(9)), (3, "EDDF", "LEMD", "AFR", "L2J", at(11), None, at(12)), (4, "EDDF", "LEMD", "AFR", "L2J", at(11, 1), None, at(12))]
+    flights = spark.createDataFrame(rows, FLIGHTS)
+    found = connections(flights, flights, european_airports(spark))
+    assert sorted(map(tuple, found.collect())) == [(1, 2, "EDDF", 60.0), (1, 3, "EDDF", 240.0)]
+    assert re.search(r"Join \[airport#\d+, stretch#\d+L?\]", found._jdf.queryExecution().executedPlan().toString())
+
+
 def test_silences_are_the_same_for_any_batches(spark, tmp_path):
     rows, airports = made_up_flights(2), european_airports(spark)
     now, routes = max(r[-1] for r in rows), {}
