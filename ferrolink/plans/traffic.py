@@ -57,13 +57,16 @@ def trip_services(trips: DataFrame) -> DataFrame:
 def on_days(rows: DataFrame, calendar: DataFrame, calendar_dates: DataFrame) -> DataFrame:
     """``rows`` (with ``feed_id`` and ``services``) once for each ``day`` on which one of their services runs.
 
-    Days are looked up for each set of services, not for each train.
+    Days are looked up for each set of services, not for each train. The days of all services
+    are many more than the calendar has rows, from which Spark would take them to be few
+    enough to be sent whole to the driver and to every task; so they are always sorted and merged.
     """
+    rows = materialize(rows, "rows_by_services")
     days = (
         rows.select("feed_id", "services")
         .distinct()
         .withColumn("service_id", F.explode("services"))
-        .join(service_days(calendar, calendar_dates), ["feed_id", "service_id"])
+        .join(service_days(calendar, calendar_dates).hint("merge"), ["feed_id", "service_id"])
         .select("feed_id", "services", "day")
         .distinct()
     )

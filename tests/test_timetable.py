@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import random
+import re
 from collections import Counter, defaultdict
 from itertools import product
 
@@ -79,6 +80,12 @@ def test_service_gaps(timetable):
     assert sorted(map(tuple, service_gaps(*frames).collect()), key=str) == sorted(want, key=str)
 
 
+def test_the_days_of_all_services_are_never_sent_whole(timetable):
+    """A short calendar stands for many days, so its size says nothing about theirs."""
+    plan = service_gaps(*timetable[:3])._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"SortMergeJoin \[feed_id#\d+, service_id#\d+\]", plan)
+
+
 def test_every_total_is_the_sum_of_its_trips(spark):
     trips = [(m, c, s, float(i), 2.0 * i) for i, (m, c, s) in enumerate(product(["train", "avion"], ["FR", None, "DE"], ["TGV", None, "tgv"]))] * 2
     want = Counter()
