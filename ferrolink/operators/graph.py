@@ -192,6 +192,9 @@ def pagerank(
     Every node must have an out-edge (true for undirected graphs given as both
     directions). Iterates until the largest relative change of a check round
     falls under ``tol``; raises an error if ``max_rounds`` do not get there.
+
+    Ranks go from task to task. Sent whole to all tasks, they would pass through the driver
+    in every round.
     """
     e = edges.select("src", "dst")
     deg = e.groupBy("src").agg(F.count(F.lit(1)).alias("deg"))
@@ -216,16 +219,16 @@ def pagerank(
         prev = ranks
         cur = ranks
         for _ in range(check_every):
-            contrib = weights.join(cur.withColumnRenamed("node", "src"), "src").groupBy("dst").agg(
+            contrib = weights.join(cur.withColumnRenamed("node", "src").hint("shuffle_hash"), "src").groupBy("dst").agg(
                 F.sum(F.col("w") * F.col("rank")).alias("s")
             )
-            cur = nodes.join(contrib.withColumnRenamed("dst", "node"), "node", "left").select(
+            cur = nodes.join(contrib.withColumnRenamed("dst", "node").hint("shuffle_hash"), "node", "left").select(
                 "node", (F.lit(base) + F.lit(damping) * F.coalesce(F.col("s"), F.lit(0.0))).alias("rank")
             )
         done += check_every
         ranks = materialize(cur, "pr_ranks")
         delta = (
-            ranks.join(prev.withColumnRenamed("rank", "old"), "node")
+            ranks.join(prev.withColumnRenamed("rank", "old").hint("shuffle_hash"), "node")
             .agg(F.max(F.abs(F.col("rank") - F.col("old")) / F.col("rank")).alias("d"))
             .first()["d"]
         )
