@@ -10,8 +10,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from ferrolink.jobs import star, transport
+from ferrolink.operators import graph
 from ferrolink.plans.segments import dedupe_reverse_segments
-from ferrolink.session import materialize
+from ferrolink.session import TASK_SIZES, materialize
+from ferrolink.sources.tables import Tables
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "PythonUDF")
 
@@ -74,9 +76,33 @@ def test_a_table_is_not_broadcast_because_its_files_are_small(spark):
     assert "BroadcastExchange" not in plan_text(rows.join(rows.select("id"), "id"))
 
 
+def test_timetable_tasks_stay_small(spark, data_root):
+    own = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    Tables(spark, os.path.join(data_root, "sf0.001")).stop_times
+    assert {name: spark.conf.get(name) for name in TASK_SIZES} == TASK_SIZES
+    spark.conf.set(own, "8m")
+    try:
+        Tables(spark, os.path.join(data_root, "sf0.001")).stop_times
+        assert spark.conf.get(own) == "8m"
+    finally:
+        spark.conf.set(own, TASK_SIZES[own])
+
+
+def test_ranks_are_never_sent_whole(spark, monkeypatch):
+    plans = []
+
+    def written(df, name="table"):
+        plans.extend([plan_text(df)] if name == "pr_ranks" else [])
+        return materialize(df, name)
+
+    monkeypatch.setattr(graph, "materialize", written)
+    ranks = graph.pagerank(spark.createDataFrame([(1, 2), (2, 1), (2, 3), (3, 2)], "src int, dst int")).collect()
+    assert sum(r["rank"] for r in ranks) == pytest.approx(1.0)
+    assert len(plans) > 1 and not any("BroadcastExchange" in plan for plan in plans[1:])
+
+
 def test_reverse_dedupe_is_idempotent(spark, data_root):
     from ferrolink.plans import segments as sg
-    from ferrolink.sources.tables import Tables
 
     t = Tables(spark, os.path.join(data_root, "sf0.001"))
     segs = sg.clean_segments_steps(
