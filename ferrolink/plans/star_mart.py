@@ -319,8 +319,9 @@ def trip_stop_detail(
         normalize_time("departure_time").alias("departure_time"),
         "date_value",
     )
+    # Written first: the order of the keys is found in a sample, for which all of it would be worked out once more.
     return with_dense_key(
-        shaped, "trip_stop_key", asc("feed_id", "trip_id", "date_value", "stop_sequence"), key_type="bigint"
+        materialize(shaped, "trip_stops"), "trip_stop_key", asc("feed_id", "trip_id", "date_value", "stop_sequence"), key_type="bigint"
     )
 
 
