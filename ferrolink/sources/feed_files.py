@@ -73,7 +73,7 @@ def folder_table(spark: SparkSession, folders: list[str], table: str) -> DataFra
         if any(header)
     ]
     # The feed is the folder that holds the file.
-    name = F.url_decode(F.regexp_replace(F.regexp_extract("file", "([^/]+)/[^/]+$", 1), r"\+", "%2B"))
+    name = F.url_decode(F.replace(F.substring_index(F.substring_index("file", "/", -2), "/", 1), F.lit("+"), F.lit("%2B")))
     return reduce(DataFrame.unionByName, frames, empty).select(name.alias("feed_id"), *columns)
 
 
