@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from ferrolink.functions.geo import RAIL_FACTOR, haversine_km, point_in_range
 from ferrolink.functions.transport import CO2_AIR_PER_KM, TRAIN, rail_co2_rate
+from ferrolink.operators.keys import asc, with_dense_key
 from ferrolink.plans import gtfs
 from ferrolink.plans.reach import CHANGE_SECONDS, PLACE, START_SECONDS, TRIP, busiest_place
 from ferrolink.plans.traffic import within_reach
@@ -53,16 +54,25 @@ def _train_rides(calls: DataFrame, ready: DataFrame) -> DataFrame:
     """Arrivals of all trains that can be boarded from ``ready``, least CO2 for each place and time.
 
     How long somebody waited no longer matters once they are on board, so every call is
-    boarded once, with the least CO2.
+    boarded once, with the least CO2. A train that could be boarded there with as little CO2
+    after fewer rides (``ready`` that is not ``new``) brings nothing better and is left alone.
     """
+    waiting = ready.select(*PLACE, F.col("ready").alias("time"), F.lit(False).alias("call"), "co2_g", "new")
+    leaving = calls.filter("leaves IS NOT NULL").select(*PLACE, F.col("leaves").cast("long").alias("time"), F.lit(True).alias("call"), "train", "seq")
+    so_far = Window.partitionBy(*PLACE).orderBy("time", "call").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     boarded = (
-        calls.join(ready, list(PLACE)).filter("leaves >= ready").groupBy(*TRIP, "seq", "leaves", *PLACE).agg(F.min("co2_g").alias("co2_g"))
-    ).select(*TRIP, F.col("seq").alias("from_seq"), F.col("leaves").alias("boarded"), F.col("lat2").alias("from_lat2"), F.col("lon2").alias("from_lon2"), "co2_g")
+        waiting.unionByName(leaving, allowMissingColumns=True)
+        .withColumns({"least": F.min(F.when(F.col("new"), F.col("co2_g"))).over(so_far), "before": F.min(F.when(~F.col("new"), F.col("co2_g"))).over(so_far)})
+        .filter("call AND least IS NOT NULL AND (before IS NULL OR least < before)")
+        .select("train", F.col("seq").alias("from_seq"), F.col("time").alias("boarded"), F.col("lat2").alias("from_lat2"), F.col("lon2").alias("from_lon2"), F.col("least").alias("co2_g"))
+    )
+    # Written first: once only few trains are left to board, they are sent to the calls and not the calls to them.
+    boarded = materialize(boarded, "boarded_trains")
     km = haversine_km("from_lat2", "from_lon2", *PLACE) * RAIL_FACTOR
     ride = F.round(km * F.col("rate") / 100 * 1000).cast("long")
     return (
-        calls.select(*TRIP, "seq", "comes", "rate", *PLACE)
-        .join(boarded, list(TRIP))
+        calls.select("train", "seq", "comes", "rate", *PLACE)
+        .join(boarded, "train")
         .filter("seq > from_seq AND comes >= boarded")
         .groupBy(*PLACE, F.col("comes").cast("long").alias("at"))
         .agg(F.min(F.col("co2_g") + ride).alias("co2_g"))
@@ -113,22 +123,25 @@ def rail_air_choices(calls: DataFrame, flights: DataFrame, origin: tuple[float,
     flights = materialize(flights, "day_flights")
     first = busiest_place(calls) if origin is None else calls.sparkSession.createDataFrame([origin], "lat2 double, lon2 double")
     first = materialize(first, "origin_place")
+    # Every round moves calls between tasks: with a number for their train they take far less space.
+    trains = with_dense_key(calls.select(*TRIP).distinct(), "train", asc(*TRIP))
+    calls = materialize(calls.join(trains, list(TRIP)).select("train", "seq", "leaves", "comes", "rate", *PLACE), "numbered_calls")
     airports = flights.select(F.inline(F.array(*[F.struct(F.col(f"{s}_lat2").alias("lat"), F.col(f"{s}_lon2").alias("lon")) for s in ("from", "to")]))).distinct()
     places = calls.select(*PLACE).union(airports).union(first).distinct()
     near = materialize(within_reach(places, *PLACE, airports), "places_near_airports")
     state = {"by": F.lit(AT_START), "at": F.lit(start).cast("long"), "co2_g": F.lit(0).cast("long"), "rides": F.lit(0), "shown": F.lit(True)}
-    known = materialize(first.withColumns(state), "choices")
-    latest, rides = known, 0
+    merged = materialize(first.withColumns(state | {"new": F.lit(True)}), "choices")
+    rides = 0
     while True:
+        known, latest = merged.drop("new"), merged.filter("new")
+        if latest.isEmpty():
+            break
         rides += 1
         by_flight = F.col("by") == BY_FLIGHT
         changed = F.when(F.col("by") == AT_START, F.col("at")).otherwise(F.col("at") + CHANGE_SECONDS)
-        on_foot = latest.filter(by_flight).select(F.col("lat2").alias("lat"), F.col("lon2").alias("lon"), (F.col("at") + AIRPORT_SECONDS).alias("ready"), "co2_g")
-        for_trains = latest.filter(~by_flight).select(*PLACE, changed.alias("ready"), "co2_g").union(on_foot.join(near, ["lat", "lon"]).select(*PLACE, "ready", "co2_g"))
+        on_foot = merged.filter(by_flight).select(F.col("lat2").alias("lat"), F.col("lon2").alias("lon"), (F.col("at") + AIRPORT_SECONDS).alias("ready"), "co2_g", "new")
+        for_trains = merged.filter(~by_flight).select(*PLACE, changed.alias("ready"), "co2_g", "new").union(on_foot.join(near, ["lat", "lon"]).select(*PLACE, "ready", "co2_g", "new"))
         for_flights = latest.join(near, list(PLACE)).select(F.col("lat").alias("lat2"), F.col("lon").alias("lon2"), (F.col("at") + AIRPORT_SECONDS).alias("ready"), "co2_g")
         arrivals = _train_rides(calls, for_trains).unionByName(_flight_rides(flights, for_flights))
         merged = materialize(_unbeaten(known, arrivals, rides), "choices")
-        known, latest = merged.drop("new"), merged.filter("new")
-        if latest.isEmpty():
-            break
     return known.filter("shown").select(*PLACE, (F.col("at") - start).alias("seconds"), "rides", "co2_g")

@@ -7,7 +7,9 @@ import random
 
 import pytest
 
+from ferrolink.plans import choices
 from ferrolink.plans.choices import rail_air_choices
+from ferrolink.session import materialize
 
 CALLS = "feed_id string, trip_id string, seq int, leaves int, comes int, lat2 double, lon2 double, rate double"
 FLIGHTS = "from_lat2 double, from_lon2 double, to_lat2 double, to_lon2 double, leaves long, comes long, grams long"
@@ -73,3 +75,22 @@ def test_changes_to_a_flight_take_an_hour_across_the_date_line(spark):
     flights = [(10.0, -179.9, 20.0, 20.0, START + 3599, START + 5000, 5), (10.0, -179.9, 20.0, 20.0, START + 3600, START + 6000, 5)]
     got = rail_air_choices(spark.createDataFrame([], CALLS), spark.createDataFrame(flights, FLIGHTS), (10.0, 179.9)).collect()
     assert sorted(map(tuple, got)) == [(10.0, 179.9, 0, 0, 0), (20.0, 20.0, 6000, 1, 5)]
+
+
+def test_a_train_is_boarded_again_only_with_less_co2(spark, monkeypatch):
+    boarded = []
+
+    def write(df, name="table"):
+        written = materialize(df, name)
+        boarded.extend([written] if name == "boarded_trains" else [])
+        return written
+
+    monkeypatch.setattr(choices, "materialize", write)
+    ends = [(40.0, 5.0), (41.0, 5.0)]
+    calls = [("f", f"t{i}", seq, START + i * 600 + seq * 300, START + i * 600 + seq * 300, *ends[(i + seq) % 2], 1.0) for i in range(8) for seq in range(2)]
+    got = rail_air_choices(spark.createDataFrame(calls, CALLS), spark.createDataFrame([], FLIGHTS), ends[0]).collect()
+    assert sorted(map(tuple, got))[1][:4] == (*ends[1], 300, 1)
+    rounds = [{(r["train"], r["from_seq"]): r["co2_g"] for r in b.collect()} for b in boarded]
+    assert len(rounds[0]) == 8
+    for earlier, later in zip(rounds, rounds[1:]):
+        assert all(grams < earlier.get(call, math.inf) for call, grams in later.items())
