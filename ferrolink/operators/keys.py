@@ -29,12 +29,13 @@ def with_dense_key(
     key_type: str = "int",
     ranges: int | None = None,
 ) -> DataFrame:
-    """Add ``key`` = 1, 2, 3, ... in ``order``; the order must be total for stable keys."""
-    spark = df.sparkSession
-    n = ranges or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    """Add ``key`` = 1, 2, 3, ... in ``order``; the order must be total for stable keys.
+
+    Without a number of ``ranges`` Spark makes as many as the rows need.
+    """
+    split = df.repartitionByRange(*order) if ranges is None else df.repartitionByRange(ranges, *order)
     tagged = (
-        df.repartitionByRange(max(n, 1), *order)
-        .sortWithinPartitions(*order)
+        split.sortWithinPartitions(*order)
         .withColumn("_key_range", F.spark_partition_id())
         .withColumn("_key_row", F.monotonically_increasing_id())
     )

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ferrolink.jobs import star, transport
-from ferrolink.operators import graph
+from ferrolink.operators import graph, keys
 from ferrolink.plans.segments import dedupe_reverse_segments
 from ferrolink.session import TASK_SIZES, materialize
 from ferrolink.sources.tables import Tables
@@ -88,6 +88,41 @@ def test_timetable_tasks_stay_small(spark, data_root):
         spark.conf.set(own, TASK_SIZES[own])
 
 
+def with_settings(spark, settings: dict[str, str], run):
+    before = {k: spark.conf.get(k, None) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
+    try:
+        return run()
+    finally:
+        for k, v in before.items():
+            spark.conf.unset(k) if v is None else spark.conf.set(k, v)
+
+
+def test_a_large_timetable_file_is_read_by_several_tasks(spark, tmp_path):
+    """Even by a cluster with so few cores that Spark would read it in one piece."""
+    rows = spark.range(500_000).select(F.sha2(F.col("id").cast("string"), 256).alias("trip_id"))
+    rows.coalesce(1).write.option("parquet.block.size", 1 << 20).parquet(str(tmp_path / "gtfs_trips.parquet"))
+    parts = with_settings(spark, {"spark.sql.files.minPartitionNum": "1"}, lambda: Tables(spark, str(tmp_path)).trips.rdd.getNumPartitions())
+    assert parts >= 3
+
+
+def test_key_ranges_grow_with_the_rows(spark, monkeypatch):
+    written = []
+
+    def write(df, name="table"):
+        written.append(materialize(df, name))
+        return written[-1]
+
+    monkeypatch.setattr(keys, "materialize", write)
+    rows = spark.range(500_000).select(F.sha2(F.col("id").cast("string"), 256).alias("name"))
+    small = {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "1m", "spark.sql.adaptive.coalescePartitions.initialPartitionNum": "1000"}
+    keyed = with_settings(spark, small, lambda: keys.with_dense_key(rows, "key", keys.asc("name")))
+    assert written[0].select("_key_range").distinct().count() > 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    found = [r["name"] for r in keyed.orderBy("key").collect()]
+    assert found == sorted(found) and keyed.agg(F.max("key"), F.count_distinct("key")).first() == (500_000, 500_000)
+
+
 def test_ranks_are_never_sent_whole(spark, monkeypatch):
     plans = []
 
