@@ -10,6 +10,8 @@ from ferrolink.functions.text import col_of
 # A service is a night service when its hour (mod 24) is at or after 20 or before 6.
 NIGHT_FROM_HOUR = 20
 NIGHT_UNTIL_HOUR = 6
+# A time of day that needs no change: most of a timetable, so it is told apart before any text is split.
+NORMAL_TIME = r"^([01][0-9]|2[0-3]):[0-9]{2}:[0-9]{2}$"
 
 
 def _two_digits(text: Column) -> Column:
@@ -35,7 +37,7 @@ def normalize_time(c) -> Column:
     )
     return (
         F.when(t.isNull() | (t == ""), F.lit(None).cast("string"))
-        .when(F.size(parts) < 2, t)
+        .when(t.rlike(NORMAL_TIME) | (F.size(parts) < 2), t)
         .otherwise(formatted)
     )
 

@@ -8,8 +8,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from ferrolink.jobs import reports, transport
-from ferrolink.plans import analysis
+from ferrolink.plans import analysis, quality
 from ferrolink.plans.analysis import end_station_keys
+from ferrolink.session import materialize
 
 
 @pytest.fixture(scope="module")
@@ -85,3 +86,19 @@ def test_built_marts_break_no_key_rule(spark, data_root):
 def test_station_rank_sums_to_one(spark, data_root):
     ranks = reports.station_rank(spark, os.path.join(data_root, "sf0.001")).collect()
     assert sum(r.score for r in ranks) == pytest.approx(1.0, rel=1e-9)
+
+
+def test_rules_on_single_rows_read_their_table_once(spark):
+    vehicles = spark.createDataFrame([(1, "train", "TGV"), (2, None, "x" * 257), (2, "t" * 17, None)], "vehicule_id int, type_transport string, specificite string")
+    stations = spark.createDataFrame([(1, 48.0, None, "a", "A", "FR"), (2, None, None, "b" * 129, None, "F" * 9)], "station_id int, latitude double, longitude double, stop_id string, station_name string, pays string")
+    trips = spark.createDataFrame([(1, 1, 1, 2), (2, 3, None, 5)], "trajet_id int, vehicule_id int, departure_station_id int, arrival_station_id int")
+    report = quality.mart_integrity_report(*[materialize(df, "rules") for df in (stations, vehicles, trips)])
+    broken = {r["rule"]: r["n_violations"] for r in report.collect()}
+    assert broken == {
+        "vehicule.pk": 2, "vehicule.type_not_null": 1, "vehicule.type_len16": 1, "vehicule.specificite_len256": 1,
+        "station.pk": 0, "station.lat_not_null": 1, "station.lon_not_null": 2, "station.stop_id_len128": 1,
+        "station.name_len256": 0, "station.pays_len8": 1,
+        "trajet.pk": 0, "trajet.fk_vehicule": 1, "trajet.fk_departure": 0, "trajet.fk_arrival": 1,
+    }
+    # One read for each table's keys, one for its rows (not trips), and two for each reference.
+    assert report._jdf.queryExecution().optimizedPlan().toString().count("Relation [") == 3 + 2 + 2 * 3
