@@ -31,24 +31,26 @@ def timed_trains(canonical: DataFrame, trips: DataFrame) -> DataFrame:
 def trains_under_way(trains: DataFrame, calendar: DataFrame, calendar_dates: DataFrame) -> DataFrame:
     """Per calendar day and country of departure the most trains under way at one moment.
 
-    Trains with the same times are counted before the days come in. A run past midnight is
-    cut there, so every day stands by itself: it has a row for each second at which the
-    number of trains changes, however many trains a country has.
+    A run past midnight is cut there, so every day stands by itself: it has a row for each
+    second at which the number of trains changes, however many trains a country has. Those
+    changes are summed up for each set of services before the days come in, so a service with
+    very many trains is multiplied by its days only once for each second.
     """
-    counted = trains.filter("comes > leaves").groupBy("feed_id", "services", "departure_country", "leaves", "comes").agg(F.count(F.lit(1)).alias("n"))
     later = F.explode(F.sequence(F.floor(F.col("leaves") / DAY_SECONDS), F.floor((F.col("comes") - 1) / DAY_SECONDS)))
-    cut = counted.withColumn("later", later).withColumns(
+    cut = trains.filter("comes > leaves").withColumn("later", later).withColumns(
         {
             "begin": F.greatest(F.col("leaves") - F.col("later") * DAY_SECONDS, F.lit(0)).cast("int"),
             "end": F.least(F.col("comes") - F.col("later") * DAY_SECONDS, F.lit(DAY_SECONDS)).cast("int"),
         }
     )
-    runs = on_days(cut, calendar, calendar_dates).withColumn("day", F.date_add("day", F.col("later").cast("int")))
     changes = F.array(
-        F.struct(F.col("begin").alias("at"), F.col("n").alias("change"), F.col("n").alias("begun")),
-        F.struct(F.col("end").alias("at"), (-F.col("n")).alias("change"), F.lit(0).cast("long").alias("begun")),
+        F.struct(F.col("begin").alias("at"), F.lit(1).alias("change"), F.lit(1).alias("begun")),
+        F.struct(F.col("end").alias("at"), F.lit(-1).alias("change"), F.lit(0).alias("begun")),
     )
-    by_second = runs.select("day", "departure_country", F.inline(changes)).groupBy("day", "departure_country", "at").agg(F.sum("change").alias("change"), F.sum("begun").alias("begun"))
+    summed = [F.sum(c).alias(c) for c in ("change", "begun")]
+    of_services = cut.select("feed_id", "services", "departure_country", "later", F.inline(changes)).groupBy("feed_id", "services", "departure_country", "later", "at").agg(*summed)
+    runs = on_days(of_services, calendar, calendar_dates).withColumn("day", F.date_add("day", F.col("later").cast("int")))
+    by_second = runs.groupBy("day", "departure_country", "at").agg(*summed)
     so_far = Window.partitionBy("day", "departure_country").orderBy("at")
     busiest = F.max(F.struct("running", (-F.col("at")).alias("early")))
     return (

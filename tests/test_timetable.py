@@ -12,6 +12,7 @@ import pytest
 
 from ferrolink.plans.analysis import trip_cube
 from ferrolink.plans.timetable import service_gaps, timed_trains, trains_under_way
+from ferrolink.plans.traffic import on_days
 
 DAYS = [dt.date(2026, 3, d) for d in (1, 2, 3, 5)]
 TRIP = (
@@ -98,3 +99,19 @@ def test_every_total_is_the_sum_of_its_trips(spark):
     rows = trip_cube(spark.createDataFrame(trips, "transport_type string, departure_country string, specificite string, distance_km double, co2_kg double")).collect()
     got = {(tuple(r[:6]), name): value for r in rows for name, value in zip(("n", "km", "co2"), r[6:], strict=True)}
     assert len(rows) == 3 * 4 * 4 and got == want
+
+
+def test_days_multiply_seconds_not_trains(spark, timetable, monkeypatch):
+    """100 trains of one service that leave and arrive at 20 different times are 20 changes on each day."""
+    given = []
+
+    def counted(rows, *calendars):
+        given.append(rows.count())
+        return on_days(rows, *calendars)
+
+    monkeypatch.setattr("ferrolink.plans.timetable.on_days", counted)
+    trains = [("f", ["s0"], "FR", 3600 + a, 7200 + b) for a, b in product(range(10), range(10))]
+    frame = spark.createDataFrame(trains, "feed_id string, services array<string>, departure_country string, leaves int, comes int")
+    found = trains_under_way(frame, *timetable[1:3]).collect()
+    assert given == [20]
+    assert found and {tuple(r[1:]) for r in found} == {("FR", 100, 100, "01:00:09")}
